@@ -93,7 +93,7 @@ def expand_weighted_ids(
         id_col, F.explode(F.sequence(F.col(first_col), F.col(first_col) + F.col(weight_col) - 1))
     )
     chunks = (
-        heavy.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), (F.col(weight_col) - 1) // chunk)))
+        heavy.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(weight_col) - 1) / chunk).cast("long"))))
         .withColumn("_start", F.col(first_col) + F.col("_chunk") * chunk)
         .withColumn("_end", F.least(F.col("_start") + chunk - 1, F.col(first_col) + F.col(weight_col) - 1))
         .repartition("_start")

@@ -1,0 +1,59 @@
+"""Exactly-once output of ``foreachBatch`` without ever deleting files.
+
+Each micro-batch is written as a new attempt folder, and only then is a
+commit marker appended that names the attempt.  Readers see committed
+attempts only, so a batch that Spark replays after a failure (the same batch
+id, the same rows) either finds its marker and is skipped, or writes a fresh
+attempt whose marker supersedes nothing.  Half-written attempts of a stopped
+run stay unnamed and invisible.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MARKER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _markers(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(MARKER).parquet(f"{self.path}/commits")
+        except AnalysisException:
+            return self.spark.createDataFrame([], MARKER)
+
+    def committed(self, batch_id: int) -> bool:
+        return not self._markers().filter(F.col("batch_id") == batch_id).limit(1).isEmpty()
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store ``df`` as the output of ``batch_id`` unless that batch is already committed."""
+        if self.committed(batch_id):
+            return
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
+        marker = self.spark.createDataFrame([(int(batch_id), attempt)], MARKER)
+        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Every committed row with its ``batch_id``; one attempt per batch."""
+        chosen = self._markers().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        full = T.StructType(schema.fields + MARKER.fields)
+        try:
+            data = self.spark.read.schema(full).option("basePath", f"{self.path}/data").parquet(f"{self.path}/data")
+        except AnalysisException:
+            data = self.spark.createDataFrame([], full)
+        return data.join(chosen, ["batch_id", "attempt"]).drop("attempt")
+
+    def latest_before(self, batch_id: int) -> int | None:
+        """The largest committed batch id below ``batch_id``, if any."""
+        row = self._markers().filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()
+        return None if row[0] is None else int(row[0])

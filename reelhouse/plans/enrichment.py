@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.operators import enrichment as e
-from reelhouse.operators.fetch import Fetcher, fetch_answers
+from reelhouse.operators.fetch import Fetcher, fetch_answers, http_fetcher
 from reelhouse.plans.common import inputs
 from reelhouse.session import work_area
 from reelhouse.sources.lookup_log import LookupLog
@@ -170,3 +170,31 @@ def enrichment_run_counts(spark: SparkSession, data_dir: str, budget: int = sche
         "cached_before", "pending", "attempted", "succeeded",
         (F.col("cached_before") + F.col("attempted")).alias("cached_after"),
     )
+
+
+# Session settings naming the live metadata service; the key is read from the
+# session so that it never appears in code or in a column.
+ENDPOINT_CONF = "spark.reelhouse.metadata.endpoint"
+API_KEY_CONF = "spark.reelhouse.metadata.apiKey"
+TIMEOUT_CONF = "spark.reelhouse.metadata.timeoutSeconds"
+# The provider's public JSON endpoint, used when the session names none.
+DEFAULT_ENDPOINT = "http://www.omdbapi.com/"
+
+
+def live_provider(spark: SparkSession, partitions: int = 8) -> LiveProvider:
+    """The live provider the session's settings describe (5 s timeout by default)."""
+    endpoint = spark.conf.get(ENDPOINT_CONF, DEFAULT_ENDPOINT)
+    key = spark.conf.get(API_KEY_CONF, "")
+    timeout = float(spark.conf.get(TIMEOUT_CONF, "5"))
+    return LiveProvider(http_fetcher(endpoint, key, timeout), partitions)
+
+
+def live_metadata_fetch(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET) -> DataFrame:
+    """One budgeted run asked of the live metadata service; the log rows it appended.
+
+    A request that times out or cannot connect becomes a failed row, like a
+    refused lookup, and is not retried by later runs.
+    """
+    src = inputs(spark, data_dir)
+    run = run_enrichment(src.catalogue(), _job_log(spark, src), live_provider(spark), budget)
+    return run.rows.select(*RUN_COLUMNS) if run.rows is not None else _empty_run(spark)

@@ -93,7 +93,8 @@ def full_refresh(
 ) -> DataFrame:
     """Run (or finish) one load and return the films table.
 
-    ``on_table_loaded`` is called with each table name right after that table
+    ``on_table_loaded`` is called with ``"lookup_log"`` once this load's run
+    is in the lookup log, then with each table name right after that table
     has been replaced, for progress reporting.
     """
     spark = warehouse.spark
@@ -109,6 +110,8 @@ def full_refresh(
     if not appended and not log.has_run(run_id):
         run_enrichment(catalogue, log, provider, budget, run_id=run_id)
     journal.record(seq, run_id, budget, "appended")
+    if on_table_loaded is not None:
+        on_table_loaded("lookup_log")
 
     tables = build_tables(catalogue, ratings, log.read())
     warehouse.ensure_tables()

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse import schemas
 from reelhouse.plans.common import inputs
+from reelhouse.plans.enrichment import RUN_COLUMNS, ResponseTable
 from reelhouse.session import work_area
-from reelhouse.sources.tables import RATINGS_TABLE
+from reelhouse.sources.lookup_log import LookupLog
+from reelhouse.sources.tables import CACHE_TABLE, CATALOGUE_TABLE, RATINGS_TABLE
+from reelhouse.streaming import enrichment as se
 from reelhouse.streaming import ratings as sr
 
 
@@ -47,3 +51,19 @@ def streaming_genre_rating_stats(spark: SparkSession, data_dir: str, min_ratings
     table, checkpoint = _folders(spark, "stream-genres")
     catalogue = inputs(spark, data_dir).catalogue()
     return sr.genre_rating_stats(_events(spark, data_dir), catalogue, table, checkpoint, min_ratings)
+
+
+def streaming_catalogue_enrichment(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET) -> DataFrame:
+    """Catalogue lines streamed in and looked up within a per-batch budget; the log rows appended."""
+    root = work_area(spark, "stream-enrichment")
+    src = inputs(spark, data_dir)
+    log = LookupLog(spark, f"{root}/lookup-log", seed=src.path(CACHE_TABLE))
+    lines = se.catalogue_lines(spark, data_dir.rstrip("/"), file_glob=f"{CATALOGUE_TABLE}.parquet")
+    query = se.start_catalogue_enrichment(
+        lines, log, ResponseTable(src.responses()), f"{root}/staged", f"{root}/checkpoint", budget
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    seed_runs = src.cache().select("run_id").distinct()
+    return log.read().join(seed_runs, "run_id", "left_anti").select(*RUN_COLUMNS)

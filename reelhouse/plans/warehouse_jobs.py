@@ -130,3 +130,40 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     log, warehouse = new_load(spark, src, "report-suite")
     full_refresh(src.catalogue(), src.ratings(), log, ResponseTable(src.responses()), warehouse, budget=0)
     return report_suite_over(warehouse)
+
+
+class LoadStopped(RuntimeError):
+    """Raised to stop a load part-way, as a lost driver or a cancelled job would."""
+
+
+def stop_after(tables: int):
+    """A progress hook that stops the load once ``tables`` tables have been replaced (0: after the lookup run)."""
+    done = []
+
+    def hook(name: str) -> None:
+        if name != "lookup_log":
+            done.append(name)
+        if len(done) >= tables:
+            raise LoadStopped(f"stopped after replacing {', '.join(done) or 'no table'}")
+
+    return hook
+
+
+def interrupted_load_recovery(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET,
+                              stop_after_tables: int = 2) -> DataFrame:
+    """A full refresh stopped after some tables are replaced, then finished by a rerun; row counts.
+
+    The rerun finds the unfinished load in the load journal, reuses its run
+    (the lookup log already holds that run's rows, so nothing is asked
+    again) and replaces every table whole.
+    """
+    src = inputs(spark, data_dir)
+    log, warehouse = new_load(spark, src, "recovery")
+    provider = ResponseTable(src.responses())
+    try:
+        full_refresh(src.catalogue(), src.ratings(), log, provider, warehouse, budget,
+                     on_table_loaded=stop_after(stop_after_tables))
+    except LoadStopped:
+        pass
+    full_refresh(src.catalogue(), src.ratings(), log, provider, warehouse, budget)
+    return warehouse_row_counts(warehouse)

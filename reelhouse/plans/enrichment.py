@@ -70,22 +70,22 @@ def run_outcomes(catalogue: DataFrame, cache: DataFrame, provider, budget: int,
 
 
 def run_enrichment(catalogue: DataFrame, log: LookupLog, provider, budget: int = schemas.DEFAULT_BUDGET,
-                   run_id: int | None = None) -> EnrichmentRun:
+                   run_id: int | None = None, position: tuple[int, int] | None = None) -> EnrichmentRun:
     """One budgeted run: append this run's outcomes to ``log`` and return them.
 
-    Nothing is written when the budget is zero or less or nothing is pending.
+    ``position`` is the log's ``next_run`` when the caller already knows it.
+    The backlog is evaluated once, inside the append job; an empty batch
+    writes nothing.  Nothing is written when the budget is zero or less.
     """
     cache = log.read()
-    next_id, first = next_run(cache)
+    next_id, first = position if position is not None else next_run(cache)
     run_id = next_id if run_id is None else run_id
     if budget <= 0:
         return EnrichmentRun(run_id, 0, None)
-    batch = e.budget_batch(e.pending_lookups(catalogue, cache), budget)
-    attempted = batch.count()
-    if attempted == 0:
-        return EnrichmentRun(run_id, 0, None)
     log.append(run_outcomes(catalogue, cache, provider, budget, run_id, first))
-    return EnrichmentRun(run_id, attempted, log.run(run_id))
+    rows = log.run(run_id)
+    attempted = rows.count()
+    return EnrichmentRun(run_id, attempted, rows if attempted else None)
 
 
 def _job_log(spark: SparkSession, src: Inputs) -> LookupLog:

@@ -102,13 +102,13 @@ def full_refresh(
     pending_load, next_seq = journal.open_load()
     if pending_load is not None:
         seq, run_id, budget = pending_load.load_seq, pending_load.run_id, pending_load.budget
-        appended = "appended" in pending_load.steps
+        if "appended" not in pending_load.steps and not log.has_run(run_id):
+            run_enrichment(catalogue, log, provider, budget, run_id=run_id)
     else:
-        seq, (run_id, _) = next_seq, next_run(log.read())
+        position = next_run(log.read())
+        seq, run_id = next_seq, position[0]
         journal.record(seq, run_id, budget, "started")
-        appended = False
-    if not appended and not log.has_run(run_id):
-        run_enrichment(catalogue, log, provider, budget, run_id=run_id)
+        run_enrichment(catalogue, log, provider, budget, run_id=run_id, position=position)
     journal.record(seq, run_id, budget, "appended")
     if on_table_loaded is not None:
         on_table_loaded("lookup_log")

@@ -39,9 +39,7 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOOKUP_REQUESTS_SQL = f"""
-SELECT src_order, movieId,
-       regexp_replace(regexp_replace(title, '\\s*\\([0-9]{{4}}\\)\\s*$', ''), '^\\s+|\\s+$', '', 'g') AS lookup_title,
-       {sql.year('title')} AS lookup_year
+SELECT src_order, movieId, {sql.lookup_title('title')} AS lookup_title, {sql.year('title')} AS lookup_year
 FROM movie_catalog WHERE {sql.year('title')} IS NOT NULL
 """
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import enrichment as e
 from reelhouse.operators.fetch import Fetcher, fetch_answers, http_fetcher
+from reelhouse.plans import sql
 from reelhouse.plans.common import inputs
 from reelhouse.session import work_area
 from reelhouse.sources.lookup_log import LookupLog
@@ -104,6 +105,11 @@ def incremental_enrichment_run(spark: SparkSession, data_dir: str, budget: int =
     return run.rows.select(*RUN_COLUMNS) if run.rows is not None else _empty_run(spark)
 
 
+INCREMENTAL_ENRICHMENT_RUN_SQL = sql.with_ctes(*sql.run_ctes(1000)) + f"""
+SELECT {", ".join(RUN_COLUMNS)} FROM new_rows
+"""
+
+
 def resumed_enrichment_runs(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET) -> DataFrame:
     """Two consecutive budgeted runs, the second resuming from the log the first left."""
     src = inputs(spark, data_dir)
@@ -140,6 +146,11 @@ def enrichment_backlog_drain(spark: SparkSession, data_dir: str, budget: int = s
     return log.read().filter(F.col("run_id").isin(made)).select(*RUN_COLUMNS)
 
 
+RESUMED_ENRICHMENT_RUNS_SQL = sql.with_ctes(*sql.run_ctes(2000)) + f"""
+SELECT {", ".join(c for c in RUN_COLUMNS if c != "run_id")} FROM new_rows
+"""
+
+
 def enrichment_run_counts(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET) -> DataFrame:
     """What one budgeted run would do: log size before, backlog, attempts, successes, size after.
 
@@ -198,3 +209,12 @@ def live_metadata_fetch(spark: SparkSession, data_dir: str, budget: int = schema
     src = inputs(spark, data_dir)
     run = run_enrichment(src.catalogue(), _job_log(spark, src), live_provider(spark), budget)
     return run.rows.select(*RUN_COLUMNS) if run.rows is not None else _empty_run(spark)
+
+
+ENRICHMENT_RUN_COUNTS_SQL = sql.with_ctes(*sql.run_ctes(1000)) + """
+SELECT (SELECT count(*) FROM lookup_cache) AS cached_before,
+       (SELECT count(*) FROM pending) AS pending,
+       (SELECT count(*) FROM new_rows) AS attempted,
+       (SELECT count(*) FROM new_rows WHERE status = 'success') AS succeeded,
+       (SELECT count(*) FROM lookup_cache) + (SELECT count(*) FROM new_rows) AS cached_after
+"""

@@ -61,3 +61,76 @@ BRIDGE = """movie_genres AS (
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
+
+
+# Unicode white space (the White_Space property), as the lookup key trims it.
+WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def lookup_title(title: str) -> str:
+    """The title without its final bracketed year and the white space around it, outer white space trimmed."""
+    no_year = f"regexp_replace({title}, '{WHITE_SPACE}*\\([0-9]{{4}}\\){WHITE_SPACE}*$', '')"
+    return f"regexp_replace({no_year}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+
+
+def cleaned_title(title: str) -> str:
+    """The title with every ' (YEAR)' of its own non-zero release year removed."""
+    return (f"CASE WHEN {year(title)} IS NOT NULL AND {year(title)} <> 0 "
+            f"THEN replace({title}, ' (' || {year_digits(title)} || ')', '') ELSE {title} END")
+
+
+def member(body: str, name: str) -> str:
+    """A member of a provider answer as decoded text, only when the body is a JSON object."""
+    return (f"(CASE WHEN json_valid({body}) AND json_type({body}) = 'OBJECT' "
+            f"THEN json_extract_string({body}, '$.{name}') END)")
+
+
+def accepted(status: str, body: str) -> str:
+    return f"coalesce({status} = 200 AND {member(body, 'Response')} = 'True', false)"
+
+
+def payload(status: str, body: str) -> str:
+    """The eight typed payload columns of an answer, null unless it is accepted."""
+    ok = accepted(status, body)
+
+    def text(name: str) -> str:
+        return f"CASE WHEN {ok} THEN nullif({member(body, name)}, 'N/A') END"
+
+    meta, rating = member(body, "Metascore"), member(body, "imdbRating")
+    return ",\n       ".join([
+        f"{text('imdbID')} AS imdb_id",
+        f"{text('Director')} AS director",
+        f"{text('Plot')} AS plot",
+        f"{text('BoxOffice')} AS box_office",
+        f"{text('Poster')} AS poster_url",
+        f"{text('Runtime')} AS runtime_minutes",
+        f"CASE WHEN {ok} AND regexp_full_match({meta}, '[0-9]+') THEN TRY_CAST({meta} AS INTEGER) END AS metascore",
+        f"CASE WHEN {ok} AND regexp_full_match({rating}, '[0-9]+([.][0-9]+)?') "
+        f"THEN TRY_CAST({rating} AS DOUBLE) END AS imdb_rating",
+    ])
+
+
+def run_ctes(budget: int = 1000) -> list[str]:
+    """One enrichment run answered from the response table: the batch and the rows it appends."""
+    return [
+        f"""pending AS (
+    SELECT src_order, movieId, title, {year('title')} AS release_year FROM movie_catalog
+    WHERE {year('title')} IS NOT NULL AND movieId NOT IN (SELECT movieId FROM lookup_cache)
+)""",
+        f"""batch AS (
+    SELECT * FROM (SELECT row_number() OVER (ORDER BY src_order) AS batch_position, * FROM pending)
+    WHERE batch_position <= {budget}
+)""",
+        f"""answered AS (
+    SELECT b.*, r.http_status, r.body FROM batch b
+    LEFT JOIN lookup_responses r ON r.lookup_title = {lookup_title('b.title')} AND r.lookup_year = b.release_year
+)""",
+        f"""new_rows AS (
+    SELECT movieId, {cleaned_title('title')} AS title, release_year,
+           CASE WHEN {accepted('http_status', 'body')} THEN 'success' ELSE 'failed' END AS status,
+           {payload('http_status', 'body')},
+           (SELECT coalesce(max(run_id), 0) + 1 FROM lookup_cache) AS run_id,
+           (SELECT coalesce(max(src_order) + 1, 0) FROM lookup_cache) + batch_position - 1 AS src_order
+    FROM answered
+)""",
+    ]

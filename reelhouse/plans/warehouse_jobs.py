@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import films as fl
 from reelhouse.operators import reports as rp
-from reelhouse.plans import sql
+from reelhouse.plans import reports, sql
 from reelhouse.plans.common import films_table, inputs, union_all
 from reelhouse.plans.enrichment import ResponseTable
 from reelhouse.plans.loader import full_refresh, warehouse_row_counts
@@ -31,6 +31,15 @@ def full_refresh_load(spark: SparkSession, data_dir: str, budget: int = schemas.
     return full_refresh(src.catalogue(), src.ratings(), log, ResponseTable(src.responses()), warehouse, budget)
 
 
+_GROWN_FIRST_SUCCESS = """first_success AS (
+    SELECT * FROM (SELECT * FROM lookup_cache UNION ALL BY NAME SELECT * FROM new_rows)
+    WHERE status = 'success'
+    QUALIFY row_number() OVER (PARTITION BY movieId ORDER BY run_id, src_order) = 1
+)"""
+
+FULL_REFRESH_LOAD_SQL = sql.with_ctes(*sql.run_ctes(1000), _GROWN_FIRST_SUCCESS, sql.MOVIES) + "SELECT * FROM movies"
+
+
 def replace_tables_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse twice without new lookups; row counts after the second load."""
     src = inputs(spark, data_dir)
@@ -167,3 +176,34 @@ def interrupted_load_recovery(spark: SparkSession, data_dir: str, budget: int =
         pass
     full_refresh(src.catalogue(), src.ratings(), log, provider, warehouse, budget)
     return warehouse_row_counts(warehouse)
+
+
+REPORT_SUITE_SQL = sql.with_ctes(
+    sql.FIRST_SUCCESS, sql.MOVIES, sql.RATINGS, sql.TOKENS, sql.GENRES, sql.BRIDGE,
+    reports._MOVIE_STATS, reports._GENRE_STATS, reports._DIRECTOR_COUNTS,
+) + """
+SELECT * FROM (
+    SELECT 'q1' AS report, 1 AS rank, title AS label, average_rating, rating_count AS n_main,
+           CAST(NULL AS BIGINT) AS n_ratings
+    FROM movie_stats ORDER BY average_rating DESC, movie_id, title LIMIT 1
+)
+UNION ALL
+SELECT 'q2', CAST(row_number() OVER (ORDER BY average_rating DESC, genre_name) AS INTEGER), genre_name,
+       average_rating, total_ratings, NULL
+FROM (SELECT * FROM genre_stats ORDER BY average_rating DESC, genre_name LIMIT 5)
+UNION ALL
+SELECT * FROM (
+    SELECT 'q3', 1, director, CAST(NULL AS DOUBLE), movie_count, NULL
+    FROM director_counts ORDER BY movie_count DESC, director LIMIT 1
+)
+UNION ALL
+SELECT 'q4', CAST(row_number() OVER (ORDER BY release_year) AS INTEGER), CAST(release_year AS VARCHAR),
+       average_rating, movie_count, total_ratings
+FROM (
+    SELECT m.release_year, round(avg(r.rating), 1) AS average_rating, count(DISTINCT m.movie_id) AS movie_count,
+           count(r.rating) AS total_ratings
+    FROM movies m JOIN ratings r ON m.movie_id = r.movie_id
+    WHERE m.release_year IS NOT NULL
+    GROUP BY m.release_year HAVING count(DISTINCT m.movie_id) >= 10
+)
+"""

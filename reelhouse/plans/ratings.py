@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import ratings as r
 from reelhouse.plans.common import inputs, ratings_table
 from reelhouse.session import work_area
+from reelhouse.sources.quarantine import split_write
 
 
 def conform_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +67,17 @@ FROM user_ratings GROUP BY ALL HAVING count(*) > 1
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating event with its quarantine reason; valid and rejected rows are stored apart.
 
-    Checked rows are written once; the validated table and the quarantine
-    table are split from that written result, and the returned rows are read
-    back from the two tables.
+    One write job splits the checked rows into ``table=validated`` (without
+    a reason) and ``table=quarantine`` (with it) under a new folder, so the
+    input is read and checked once; the returned rows are read back from the
+    two stored tables.
     """
     src = inputs(spark, data_dir)
     checked = r.validate_ratings(src.ratings(), src.catalogue())
     out = work_area(spark, "rating-checks")
-    checked.write.parquet(f"{out}/checked")
-    stored = spark.read.parquet(f"{out}/checked")
-    stored.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/validated")
-    stored.filter(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    valid = spark.read.parquet(f"{out}/validated").withColumn("reason", F.lit(None).cast("string"))
-    return valid.unionByName(spark.read.parquet(f"{out}/quarantine"))
+    split_write(checked, F.col("reason").isNull(), out)
+    valid = spark.read.parquet(f"{out}/table=validated")
+    return valid.unionByName(spark.read.parquet(f"{out}/table=quarantine")).select(*checked.columns)
 
 
 VALIDATE_RATINGS_SQL = """

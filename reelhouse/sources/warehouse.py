@@ -62,6 +62,12 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def query(self, text: str) -> DataFrame:
+        """Run SQL over the stored tables, each visible under its plain name."""
+        for name in self.tables:
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(text)
+
     def row_counts(self) -> DataFrame:
         """One row per table: table_name and row_count."""
         parts = [

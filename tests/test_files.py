@@ -6,6 +6,8 @@ import os
 import tempfile
 from collections import Counter
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
@@ -61,3 +63,21 @@ def test_catalogue_csv_keeps_quoted_text_and_order(spark):
     assert got == [(5, "Heat, The (1995)", "Action|Crime"), (3, 'Say "Hi" (2001)', "Comedy"), (7, "Two\nLines (1990)", None)]
     assert spark.read.parquet(os.path.join(root, "quarantine")).count() == 1
     assert rows.schema == schemas.CATALOGUE
+
+
+TEXT = st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-2**40, 2**40), TEXT, st.one_of(st.none(), TEXT)), min_size=1, max_size=40))
+def test_catalogue_csv_round_trip_of_generated_text(spark, lines):
+    # Generated titles and genre lists: commas, quotes, line breaks and any script may appear.
+    root = tempfile.mkdtemp(prefix="catalogue-gen-")
+    df = spark.createDataFrame([(i, t, g) for i, t, g in lines], "movieId long, title string, genres string")
+    csv.write_csv(df.coalesce(1), os.path.join(root, "in"))
+    rows = files.ingest_catalogue_csv(spark, os.path.join(root, "in"), os.path.join(root, "quarantine"))
+    got = [tuple(r) for r in rows.orderBy("src_order").select("movieId", "title", "genres").collect()]
+    assert got == [(i, t, g) for i, t, g in lines]

@@ -65,14 +65,22 @@ def audit_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows, repeats included, whose non-null reference matches no parent row."""
+    """Child rows, repeats included, whose non-null reference matches no parent row.
+
+    Child rows are first counted per referenced key (a combinable aggregate),
+    so a key referenced by a large share of all rows costs one row per task
+    before the anti join, and the join sees one row per distinct key.
+    """
     parts = []
     for child, child_col, parent, parent_col in DECLARED_REFERENCES:
-        refs = tables[child].select(F.col(child_col).alias("_k")).filter(F.col("_k").isNotNull())
+        refs = (
+            tables[child].select(F.col(child_col).alias("_k")).filter(F.col("_k").isNotNull())
+            .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows"))
+        )
         keys = tables[parent].select(F.col(parent_col).alias("_k")).distinct()
         orphans = refs.join(keys, "_k", "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("n")).select(
+            orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n")).select(
                 F.lit(f"{child}.{child_col}").alias("child"), F.lit(f"{parent}.{parent_col}").alias("parent"), "n"
             )
         )

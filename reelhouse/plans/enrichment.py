@@ -50,10 +50,16 @@ class LiveProvider:
 
 @dataclass
 class EnrichmentRun:
+    """A run's id and the log rows it appended (``None`` when the budget allowed no lookups)."""
+
     run_id: int
-    attempted: int
     rows: DataFrame | None
 
+    @property
+    def attempted(self) -> int:
+        """Lookups the run made: its rows in the log, counted on demand."""
+        return 0 if self.rows is None else self.rows.count()
+
 
 def next_run(cache: DataFrame) -> tuple[int, int]:
     """The next run id and the next log position after every existing row."""
@@ -82,11 +88,9 @@ def run_enrichment(catalogue: DataFrame, log: LookupLog, provider, budget: int =
     next_id, first = position if position is not None else next_run(cache)
     run_id = next_id if run_id is None else run_id
     if budget <= 0:
-        return EnrichmentRun(run_id, 0, None)
+        return EnrichmentRun(run_id, None)
     log.append(run_outcomes(catalogue, cache, provider, budget, run_id, first))
-    rows = log.run(run_id)
-    attempted = rows.count()
-    return EnrichmentRun(run_id, attempted, rows if attempted else None)
+    return EnrichmentRun(run_id, log.run(run_id))
 
 
 def _job_log(spark: SparkSession, src: Inputs) -> LookupLog:

@@ -6,18 +6,33 @@ either fully visible or not at all, earlier rows are never rewritten, and
 reading one run back is a partition-pruned scan.  An optional seed is an
 earlier, read-only log (for example one imported from CSV) whose rows count as
 part of this log.
+
+Compaction writes the compacted log into a new folder under ``_compacted``
+and only then appends a version marker naming it; from that marker on, the
+log reads as the compacted rows plus the runs appended after it.  A
+compaction stopped before its marker leaves the log as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.sources.tables import conform
 
 
+VERSION = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("last_run", T.LongType()),
+])
+
+
 class LookupLog:
     def __init__(self, spark: SparkSession, path: str, seed: str | DataFrame | None = None):
         self.spark = spark
@@ -38,9 +53,25 @@ class LookupLog:
             return None
         return conform(df, schemas.CACHE)
 
+    def _version(self):
+        """The newest compaction marker, if any."""
+        try:
+            versions = self.spark.read.schema(VERSION).parquet(f"{self.path}/_versions")
+        except AnalysisException:
+            return None
+        return versions.orderBy(F.desc("version")).first()
+
     def read(self) -> DataFrame:
-        """All rows of the log: the seed, then every appended run."""
-        parts = [p for p in (self._seed(), self._appended()) if p is not None]
+        """All rows of the log: the seed (or the newest compaction), then every appended run."""
+        version = self._version()
+        if version is None:
+            parts = [p for p in (self._seed(), self._appended()) if p is not None]
+        else:
+            base = conform(self.spark.read.schema(schemas.CACHE).parquet(version["folder"]), schemas.CACHE)
+            later = self._appended()
+            if later is not None:
+                later = later.filter(F.col("run_id") > F.lit(version["last_run"]))
+            parts = [p for p in (base, later) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schemas.CACHE)
         out = parts[0]
@@ -48,6 +79,17 @@ class LookupLog:
             out = out.unionByName(p)
         return out
 
+    def compact(self, compactor) -> None:
+        """Replace the log's contents by ``compactor(rows)`` once that is completely written."""
+        current = self.read()
+        last_run = current.agg(F.max("run_id")).first()[0]
+        folder = f"{self.path}/_compacted/{uuid.uuid4().hex}"
+        conform(compactor(current), schemas.CACHE).write.mode("errorifexists").parquet(folder)
+        version = self._version()
+        seq = 1 if version is None else version["version"] + 1
+        marker = self.spark.createDataFrame([(seq, folder, int(last_run or 0))], VERSION)
+        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")
+
     def run(self, run_id: int) -> DataFrame:
         """Rows appended by one run."""
         return self.read().filter(F.col("run_id") == F.lit(run_id))

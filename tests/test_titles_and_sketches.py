@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 
 import pytest
@@ -11,6 +12,8 @@ from reelhouse.functions import titles as t
 from reelhouse.operators import enrichment as e
 from reelhouse.operators import films
 from reelhouse.operators.ratings import approx_distinct_raters
+from reelhouse.plans.enrichment import ResponseTable, run_enrichment
+from reelhouse.sources.lookup_log import LookupLog
 from reelhouse.sources.tables import Inputs
 from tests.helpers import data_dir
 
@@ -71,3 +74,23 @@ def test_compaction_keeps_backlog_and_first_successes(spark, folder):
     assert bag(e.pending_lookups(catalogue, compacted)) == bag(e.pending_lookups(catalogue, cache))
     assert bag(films.first_success_per_film(compacted)) == bag(films.first_success_per_film(cache))
     assert bag(films.compact_cache(compacted)) == bag(compacted)
+
+
+def test_log_compaction_switches_only_when_complete(spark):
+    src = Inputs(spark, data_dir("odd"))
+    log = LookupLog(spark, tempfile.mkdtemp(prefix="compact-") + "/log", seed=src.path("lookup_cache"))
+    before = log.read()
+    pending_before = e.pending_lookups(src.catalogue(), before).count()
+
+    def failing(rows):
+        raise RuntimeError("made-up failure while compacting")
+
+    with pytest.raises(RuntimeError):
+        log.compact(failing)
+    assert log.read().count() == before.count()
+    log.compact(films.compact_cache)
+    assert log.read().count() == log.read().select("movieId").distinct().count()
+    assert e.pending_lookups(src.catalogue(), log.read()).count() == pending_before
+    # Runs appended after a compaction stay visible.
+    run = run_enrichment(src.catalogue(), log, ResponseTable(src.responses()), 3)
+    assert log.read().filter(F.col("run_id") == run.run_id).count() == run.attempted

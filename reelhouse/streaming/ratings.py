@@ -189,6 +189,16 @@ def _genre_partial(batch: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+LINKS = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("genre_name", T.StringType())])
+
+
+def _stored_links(catalogue: DataFrame, path: str) -> DataFrame:
+    """The (movie_id, genre_name) links of the catalogue, written once under ``path``."""
+    store = BatchLog(catalogue.sparkSession, path)
+    store.write(g.genre_links(g.explode_genres(catalogue)), 0)
+    return store.read(LINKS).drop("batch_id")
+
+
 def start_genre_stats(events: DataFrame, catalogue: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Keep per-genre totals as a versioned state table, one version per micro-batch.
 
@@ -198,8 +208,8 @@ def start_genre_stats(events: DataFrame, catalogue: DataFrame, table_path: str,
     per-film reduction of the new events.
     """
     spark = events.sparkSession
-    links = g.genre_links(g.explode_genres(catalogue))
-    log = BatchLog(spark, table_path)
+    links = _stored_links(catalogue, f"{table_path}/links")
+    log = BatchLog(spark, f"{table_path}/state")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
@@ -223,7 +233,7 @@ def start_genre_stats(events: DataFrame, catalogue: DataFrame, table_path: str,
 
 def genre_stats_table(spark: SparkSession, table_path: str, min_ratings: int = 50) -> DataFrame:
     """The genre report from the newest committed state version."""
-    log = BatchLog(spark, table_path)
+    log = BatchLog(spark, f"{table_path}/state")
     state = log.read(GENRE_STATE)
     newest = state.agg(F.max("batch_id").alias("batch_id"))
     current = state.join(newest, "batch_id")

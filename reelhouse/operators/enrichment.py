@@ -149,3 +149,21 @@ def validate_lookup_responses(responses: DataFrame) -> DataFrame:
         .when(present("BoxOffice") & ~parsed["BoxOffice"].rlike(r.DOLLARS), "bad_box_office")
     )
     return responses.select("lookup_title", "lookup_year", "http_status", reason.alias("reason"), "body")
+
+
+def lookup_runs_summary(cache: DataFrame) -> DataFrame:
+    """Per run of the lookup log: attempts, distinct films, successes, failures and its log positions.
+
+    Exact copies of a log row (same ``src_order``) count once, so a row
+    appended twice does not inflate a run.
+    """
+    rows = cache.dropDuplicates(["src_order"])
+    success = F.col("status") == schemas.STATUS_SUCCESS
+    return rows.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_distinct("movieId").alias("films"),
+        F.count_if(success).alias("successes"),
+        F.count_if(F.col("status") == schemas.STATUS_FAILED).alias("failures"),
+        F.min("src_order").alias("first_src_order"),
+        F.max("src_order").alias("last_src_order"),
+    )

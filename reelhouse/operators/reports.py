@@ -217,3 +217,21 @@ def runtime_by_genre(links: DataFrame, movies: DataFrame) -> DataFrame:
         F.count("runtime_min").alias("with_runtime"),
         F.avg("runtime_min").alias("average_runtime_min"),
     )
+
+
+def genre_rating_trend(links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and UTC calendar year of the rating: non-null ratings and their rounded mean.
+
+    Ratings are reduced per (film, year) first, then fanned out to the
+    film's genre links; ratings without a timestamp fall in a null year.
+    """
+    per_film_year = ratings.groupBy("movie_id", F.year(F.timestamp_seconds("timestamp")).alias("rating_year")).agg(
+        F.count("rating").alias("n"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("s")
+    )
+    grouped = links.join(per_film_year, "movie_id").groupBy("genre_name", "rating_year").agg(
+        F.sum("n").alias("total_ratings"), F.sum("s").alias("_sum")
+    )
+    return grouped.filter(F.col("total_ratings") > 0).select(
+        "genre_name", "rating_year", rounded_mean(F.col("_sum"), F.col("total_ratings")).alias("average_rating"),
+        "total_ratings",
+    )

@@ -235,3 +235,17 @@ SELECT p.genre_name, count(*) AS films, count(f.runtime_min) AS with_runtime, av
 FROM (SELECT DISTINCT genre_name, movieId AS movie_id FROM tokens) p JOIN films f ON p.movie_id = f.movie_id
 GROUP BY p.genre_name
 """
+
+
+def genre_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and calendar year of rating: how much and how well the genre was rated."""
+    src = inputs(spark, data_dir)
+    return rp.genre_rating_trend(links(src), ratings_table(src))
+
+
+GENRE_RATING_TREND_SQL = sql.with_ctes(sql.TOKENS, sql.RATINGS) + """
+SELECT t.genre_name, CAST(year(make_timestamp(r.timestamp * 1000000)) AS INTEGER) AS rating_year,
+       round(avg(r.rating), 1) AS average_rating, count(r.rating) AS total_ratings
+FROM tokens t JOIN ratings r ON t.movieId = r.movie_id
+GROUP BY 1, 2 HAVING count(r.rating) > 0
+"""

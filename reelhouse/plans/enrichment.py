@@ -150,8 +150,24 @@ def enrichment_backlog_drain(spark: SparkSession, data_dir: str, budget: int = s
     return log.read().filter(F.col("run_id").isin(made)).select(*RUN_COLUMNS)
 
 
-RESUMED_ENRICHMENT_RUNS_SQL = sql.with_ctes(*sql.run_ctes(2000)) + f"""
-SELECT {", ".join(c for c in RUN_COLUMNS if c != "run_id")} FROM new_rows
+RESUMED_ENRICHMENT_RUNS_SQL = sql.with_ctes(
+    sql.run_ctes(1000)[0],
+    """first_batch AS (
+    SELECT * FROM pending ORDER BY src_order LIMIT 1000
+)""",
+    """second_batch AS (
+    SELECT * FROM pending WHERE movieId NOT IN (SELECT movieId FROM first_batch) ORDER BY src_order LIMIT 1000
+)""",
+    f"""answered AS (
+    SELECT b.*, r.http_status, r.body
+    FROM (SELECT * FROM first_batch UNION ALL SELECT * FROM second_batch) b
+    LEFT JOIN lookup_responses r ON r.lookup_title = {sql.lookup_title('b.title')} AND r.lookup_year = b.release_year
+)""",
+) + f"""
+SELECT movieId, {sql.cleaned_title('title')} AS title, release_year,
+       CASE WHEN {sql.accepted('http_status', 'body')} THEN 'success' ELSE 'failed' END AS status,
+       {sql.payload('http_status', 'body')}
+FROM answered
 """
 
 

@@ -235,3 +235,40 @@ def genre_rating_trend(links: DataFrame, ratings: DataFrame) -> DataFrame:
         "genre_name", "rating_year", rounded_mean(F.col("_sum"), F.col("total_ratings")).alias("average_rating"),
         "total_ratings",
     )
+
+
+def rating_recency_by_film(ratings: DataFrame, newest: int, days: tuple[int, int] = (30, 365)) -> DataFrame:
+    """Per rated film: all rows, and rows timestamped within the last ``days`` before ``newest``.
+
+    ``newest`` is the epoch second the windows end at, normally the newest
+    event of the table; rows without a timestamp count only in ``rows``.
+    """
+    ts = F.col("timestamp")
+    short, long = days
+    return ratings.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(ts > F.lit(newest - short * 86400)).alias(f"last_{short}_days"),
+        F.count_if(ts > F.lit(newest - long * 86400)).alias(f"last_{long}_days"),
+    )
+
+
+def director_name_stats(movies: DataFrame, ratings: DataFrame, separator: str = ", ") -> DataFrame:
+    """Per single director name: films-table rows naming them, non-null ratings and rounded mean.
+
+    Co-director lists are split on ``separator`` and names are trimmed; a
+    film counts once for each name it lists.
+    """
+    totals = film_rating_totals(ratings)
+    pattern = "".join(ch if ch.isalnum() else "\\" + ch for ch in separator)
+    names = known_directors(movies).select(
+        "movie_id", F.explode(F.split(F.col("director"), pattern, -1)).alias("name")
+    ).select("movie_id", F.trim(F.col("name")).alias("director_name")).filter(F.col("director_name") != "")
+    grouped = names.join(totals, "movie_id", "left").groupBy("director_name").agg(
+        F.count(F.lit(1)).alias("movie_count"),
+        F.coalesce(F.sum("n_rated"), F.lit(0)).alias("rating_count"),
+        F.sum("rating_sum").alias("_sum"),
+    )
+    return grouped.select(
+        "director_name", "movie_count", "rating_count",
+        rounded_mean(F.col("_sum"), F.col("rating_count")).alias("average_rating"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators import films as fl
 from reelhouse.operators import genres as g
@@ -249,3 +250,39 @@ SELECT t.genre_name, CAST(year(make_timestamp(r.timestamp * 1000000)) AS INTEGER
 FROM tokens t JOIN ratings r ON t.movieId = r.movie_id
 GROUP BY 1, 2 HAVING count(r.rating) > 0
 """
+
+
+def rating_recency_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated film, ratings in the last 30 and 365 days before the newest event, to spot rising films."""
+    ratings = inputs(spark, data_dir).ratings()
+    newest = ratings.agg(F.max("timestamp")).first()[0]
+    return rp.rating_recency_by_film(ratings, int(newest or 0))
+
+
+RATING_RECENCY_BY_FILM_SQL = """
+SELECT movieId, count(*) AS rows,
+       count(*) FILTER (WHERE timestamp > (SELECT max(timestamp) FROM user_ratings) - 30 * 86400) AS last_30_days,
+       count(*) FILTER (WHERE timestamp > (SELECT max(timestamp) FROM user_ratings) - 365 * 86400) AS last_365_days
+FROM user_ratings GROUP BY movieId
+"""
+
+
+def director_name_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The director report per single name, with co-director lists split."""
+    src = inputs(spark, data_dir)
+    return rp.director_name_stats(films_table(src), ratings_table(src))
+
+
+DIRECTOR_NAME_STATS_SQL = _FILMS + """
+SELECT n.director_name, count(*) AS movie_count, coalesce(sum(t.n), 0) AS rating_count,
+       round(sum(t.s) / nullif(coalesce(sum(t.n), 0), 0), 1) AS average_rating
+FROM (
+    SELECT movie_id, trim(unnest(string_split(director, ', '))) AS director_name
+    FROM movies WHERE director IS NOT NULL AND director <> 'N/A'
+) n
+LEFT JOIN (
+    SELECT movie_id, count(rating) AS n, sum(rating) AS s FROM ratings GROUP BY movie_id
+) t ON n.movie_id = t.movie_id
+WHERE n.director_name <> ''
+GROUP BY n.director_name
+"""

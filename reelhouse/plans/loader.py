@@ -70,15 +70,21 @@ class LoadJournal:
         return OpenLoad(last, int(start["run_id"]), int(start["budget"]), steps), last + 1
 
 
-def build_tables(catalogue: DataFrame, ratings: DataFrame, cache: DataFrame) -> dict[str, DataFrame]:
-    """The four warehouse tables from the catalogue, the ratings and the lookup log."""
+def build_tables(catalogue: DataFrame, ratings: DataFrame, cache: DataFrame,
+                 stored_genres: Callable[[], DataFrame] | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """The four warehouse tables from the catalogue, the ratings and the lookup log, built on demand.
+
+    With ``stored_genres``, the bridge maps tokens to ids through the genres
+    table as stored, so the two tables agree by construction and the genre
+    numbering is not computed twice.
+    """
     tokens = genres.explode_genres(catalogue)
-    dim = genres.genre_dimension(tokens)
+    dim = stored_genres or (lambda: genres.genre_dimension(tokens))
     return {
-        "genres": dim,
-        "movies": films.enriched_movies(catalogue, films.first_success_per_film(cache)),
-        "movie_genres": genres.movie_genres_bridge(tokens, dim),
-        "ratings": rt.conform_ratings(ratings),
+        "genres": lambda: genres.genre_dimension(tokens),
+        "movies": lambda: films.enriched_movies(catalogue, films.first_success_per_film(cache)),
+        "movie_genres": lambda: genres.movie_genres_bridge(tokens, dim()),
+        "ratings": lambda: rt.conform_ratings(ratings),
     }
 
 
@@ -113,10 +119,10 @@ def full_refresh(
     if on_table_loaded is not None:
         on_table_loaded("lookup_log")
 
-    tables = build_tables(catalogue, ratings, log.read())
+    tables = build_tables(catalogue, ratings, log.read(), stored_genres=lambda: warehouse.table("genres"))
     warehouse.ensure_tables()
     for name in LOAD_ORDER:
-        warehouse.replace(name, tables[name])
+        warehouse.replace(name, tables[name]())
         if on_table_loaded is not None:
             on_table_loaded(name)
     journal.record(seq, run_id, budget, "done")

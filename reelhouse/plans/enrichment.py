@@ -38,14 +38,23 @@ class ResponseTable:
 
 
 class LiveProvider:
-    """A provider asked over HTTP from inside Spark tasks."""
+    """A provider asked over HTTP from inside Spark tasks.
+
+    The raw answers are written to a staging folder as soon as they arrive
+    and parsed from there, so a failure while parsing or appending to the
+    log repeats no request; only a task lost during the fetch itself asks
+    its own lines again.
+    """
 
     def __init__(self, fetcher: Fetcher, partitions: int = 8):
         self.fetcher = fetcher
         self.partitions = partitions
 
     def answer(self, requests: DataFrame, budget: int) -> DataFrame:
-        return fetch_answers(requests, self.fetcher, self.partitions)
+        spark = requests.sparkSession
+        staged = work_area(spark, "fetched-answers")
+        fetch_answers(requests, self.fetcher, self.partitions).write.mode("errorifexists").parquet(staged)
+        return spark.read.parquet(staged)
 
 
 @dataclass

@@ -24,7 +24,9 @@ def pending_lookups(catalogue: DataFrame, cache: DataFrame) -> DataFrame:
     dated = catalogue.select(
         "src_order", "movieId", "title", t.release_year("title").alias("release_year")
     ).filter(F.col("release_year").isNotNull())
-    return dated.join(cache.select("movieId"), "movieId", "left_anti").select(
+    # One row per attempted film: the log's repeats of a film collapse map-side before the join.
+    attempted = cache.select("movieId").distinct()
+    return dated.join(attempted, "movieId", "left_anti").select(
         "src_order", "movieId", "title", "release_year"
     )
 

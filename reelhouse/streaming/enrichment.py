@@ -16,6 +16,7 @@ from reelhouse import schemas
 from reelhouse.plans.enrichment import run_enrichment
 from reelhouse.sources.lookup_log import LookupLog
 from reelhouse.streaming.batch_log import BatchLog
+from reelhouse.streaming.ratings import AVAILABLE_NOW
 
 
 def catalogue_lines(spark, folder: str, files_per_batch: int | None = None, file_glob: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def catalogue_lines(spark, folder: str, files_per_batch: int | None = None, file
 
 def start_catalogue_enrichment(
     lines: DataFrame, log: LookupLog, provider, staged_path: str, checkpoint: str,
-    budget_per_batch: int = schemas.DEFAULT_BUDGET,
+    budget_per_batch: int = schemas.DEFAULT_BUDGET, trigger: dict | None = None,
 ) -> StreamingQuery:
     spark = lines.sparkSession
     staged = BatchLog(spark, staged_path)
@@ -43,6 +44,6 @@ def start_catalogue_enrichment(
     return (
         lines.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(enrich)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )

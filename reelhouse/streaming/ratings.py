@@ -3,9 +3,9 @@
 Rating events arrive as Parquet files in a folder.  Every job keeps its
 progress in a checkpoint folder, so it can be stopped at any point and
 started again with the same folders: each file is processed exactly once.
-The jobs run with ``availableNow`` triggers, processing what has arrived
-and then stopping; a long-running deployment uses a processing-time trigger
-with the same code.
+The jobs run with ``availableNow`` triggers by default, processing what has
+arrived and then stopping; a long-running deployment passes a processing-time
+``trigger`` to the same functions.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from reelhouse.operators import genres as g
 from reelhouse.operators.ratings import conform_ratings
 from reelhouse.streaming.batch_log import BatchLog
 
+# Process what has arrived, then stop; pass e.g. {"processingTime": "1 minute"} to keep running.
+AVAILABLE_NOW = {"availableNow": True}
+
 
 def rating_events(spark: SparkSession, folder: str, files_per_batch: int | None = None,
                   file_glob: str | None = None) -> DataFrame:
@@ -45,7 +48,10 @@ def _finish(query: StreamingQuery) -> None:
 
 # --- ingest -------------------------------------------------------------------
 
-def start_ratings_ingest(events: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_ratings_ingest(
+    events: DataFrame, table_path: str, checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Append each micro-batch, conformed to the ratings table, to Parquet at ``table_path``.
 
     The file sink records every committed batch in its own log next to the
@@ -58,7 +64,7 @@ def start_ratings_ingest(events: DataFrame, table_path: str, checkpoint: str) ->
         .option("path", table_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -79,7 +85,10 @@ FILM_TOTALS = T.StructType([
 ])
 
 
-def start_film_totals(events: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_film_totals(
+    events: DataFrame, table_path: str, checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Running per-film totals held in the streaming state store.
 
     The aggregation is combinable, so each task reduces its rows per film
@@ -97,7 +106,7 @@ def start_film_totals(events: DataFrame, table_path: str, checkpoint: str) -> St
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -139,7 +148,10 @@ def _day_users(df: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_counts(events: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_daily_counts(
+    events: DataFrame, table_path: str, checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Log each micro-batch's per-(day, user) partial counts under its batch id.
 
     Days are taken from the event timestamp, not arrival, and no watermark
@@ -151,7 +163,7 @@ def start_daily_counts(events: DataFrame, table_path: str, checkpoint: str) -> S
     return (
         events.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: log.write(_day_users(df), batch_id))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -199,7 +211,10 @@ def _stored_links(catalogue: DataFrame, path: str) -> DataFrame:
     return store.read(LINKS).drop("batch_id")
 
 
-def start_genre_stats(events: DataFrame, catalogue: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_genre_stats(
+    events: DataFrame, catalogue: DataFrame, table_path: str, checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Keep per-genre totals as a versioned state table, one version per micro-batch.
 
     A batch reads the state its predecessor committed, adds its own partial
@@ -226,7 +241,7 @@ def start_genre_stats(events: DataFrame, catalogue: DataFrame, table_path: str,
     return (
         events.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import fingerprints, languages, licences, main_text, personal_data, secrets
+from reelhouse.llm import fingerprints, languages, length_buckets, licences, main_text, near_duplicates, personal_data, secrets
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,13 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, as it is and half rewritten, and how alike they are."""
     return fingerprints.fingerprint_edits(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch that every piece of every document is packed into."""
+    return length_buckets.pack(table(spark, data_dir, "documents"))

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import fingerprints, languages, length_buckets, licences, main_text, near_duplicates, personal_data, secrets
+from reelhouse.llm import (
+    benchmark_leaks,
+    fingerprints,
+    languages,
+    length_buckets,
+    licences,
+    main_text,
+    near_duplicates,
+    personal_data,
+    repeated_bytes,
+    secrets,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +80,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch that every piece of every document is packed into."""
     return length_buckets.pack(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that stand earlier in the corpus."""
+    return repeated_bytes.remove_repeated_bytes(table(spark, data_dir, "documents")).drop("kept")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents hold."""
+    return benchmark_leaks.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -13,20 +13,25 @@ WORD_BYTES = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``BASE`` and of its inverse modulo 2**64."""
     up, down = np.full(size, BASE, np.uint64), np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of ``BASE`` and of its inverse."""
+    return _power_table(1 << (size - 1).bit_length())
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of every word; words are runs of letters and digits, in lower case."""
     coded = [t.lower().encode() for t in texts]
     data = np.frombuffer(b"\n".join(coded) + b"\n", np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], WORD_BYTES[data].view(np.int8), [0]])))
     begin, end = edges[::2], edges[1::2]
-    up, down = _powers(1 << int(len(data)).bit_length())
+    up, down = powers(len(data) + 1)
     sums = np.concatenate([[0], np.cumsum(data * up[: len(data)], dtype=np.uint64)]).astype(np.uint64)
     starts = np.concatenate([[0], np.cumsum([len(c) + 1 for c in coded])])
     return np.searchsorted(starts, begin, "right") - 1, mixed((sums[end] - sums[begin]) * down[begin])

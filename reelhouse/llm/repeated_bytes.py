@@ -84,15 +84,22 @@ def _parse(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
             })
 
 
-def _suffixes(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _varying(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The marked phrases that repeat in part at most: trigger, place and bytes."""
     for batch in batches:
+        found = []
         for key, text, marks in zip(batch["key"], batch["text"], batch["marks"], strict=True):
-            places = np.sort(np.asarray([] if marks is None else marks, np.int64))
+            places = np.asarray([] if marks is None else marks, np.int64)
             places = places[places % 2 == 0] // 2
             if len(places):
-                count = places % 1024
-                start = np.repeat(places // 1024 - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                yield pd.DataFrame({"suffix": Rolling([text.encode()]).of(start, start + length).view(np.int64), "key": key, "start": start})
+                data = text.encode()
+                at = np.arange(len(data) - TRIGGER + 1)
+                hashes = Rolling([data]).of(at, at + TRIGGER)
+                begin, count = places // 1024, places % 1024
+                triggers = hashes[least_places(hashes, length - TRIGGER + 1)[begin]].view(np.int64)
+                for trigger, first, n in zip(triggers.tolist(), begin.tolist(), count.tolist(), strict=True):
+                    found.append((trigger, key, first, data[first : first + n - 1 + length]))
+        yield pd.DataFrame(found, columns=["trigger", "key", "begin", "phrase"])
 
 
 def _digest(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -147,9 +154,13 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # A mark is a phrase's place, and in its last bit whether all of it repeats.
     marks = judged.groupBy("key").agg(F.collect_list(F.col("place") * 2 + F.col("repeats").cast("long")).alias("marks")).checkpoint()
     marked = source.join(marks, "key", "left")
-    suffixes = marked.select("key", "text", "marks").mapInPandas(lambda b: _suffixes(b, length), "suffix long, key long, start long")
+    varying = marked.select("key", "text", "marks").mapInPandas(lambda b: _varying(b, length), "trigger long, key long, begin long, phrase binary")
+    # Phrases travel as they are and unfold into their suffixes where they arrive.
+    suffixes = varying.repartition("trigger").select(
+        "trigger", "key", "begin", "phrase", F.explode(F.sequence(F.lit(0), F.length("phrase") - length)).alias("offset")
+    ).select("trigger", "key", (F.col("begin") + F.col("offset")).alias("start"), F.xxhash64(F.substring("phrase", F.col("offset") + 1, F.lit(length))).alias("suffix"))
     more = (
-        suffixes.select("key", "start", later_than_first(suffixes, ["suffix"], ["key", "start"]).alias("repeats")).where("repeats")
+        suffixes.select("key", "start", later_than_first(suffixes, ["trigger", "suffix"], ["key", "start"]).alias("repeats")).where("repeats")
         .groupBy("key").agg(F.collect_list("start").alias("more"))
     )
     return marked.join(more, "key", "left").select("doc_id", "text", "marks", "more").mapInPandas(

@@ -10,7 +10,7 @@ only about as many darts as there are coordinates, times their logarithm,
 however long it is.
 
 Texts that agree in a band of coordinates share a bucket.  In each bucket all
-members are compared with a leader, on their exact shingles; alike pairs are
+members are compared with two leaders, on their exact shingles; alike pairs are
 links, and connected texts form a class.
 """
 
@@ -108,11 +108,11 @@ def near_duplicate_classes(
     # Equal texts are one member of their buckets, under their least id.
     members = signed.where("doc_id IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("member"), F.any_value("bands").alias("bands"))
     entries = members.select("member", F.posexplode("bands").alias("band", "bucket")).checkpoint()
-    # The least member leads a bucket in even bands, the greatest in odd ones.
+    # The least and the greatest member lead a bucket.  Bands deal the members of a large group
+    # into different buckets, so each of them meets many leaders.
     leads = (
-        entries.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.when(F.min("band") % 2 == 0, F.min("member")).otherwise(F.max("member")).alias("leader")
-        ).where("size > 1").select("bucket", "leader").checkpoint()
+        entries.groupBy("bucket").agg(F.min("member").alias("least"), F.max("member").alias("greatest")).where("least < greatest")
+        .select("bucket", F.explode(F.array("least", "greatest")).alias("leader")).checkpoint()
     )
     pairs = (
         entries.join(leads, "bucket").where("member <> leader")

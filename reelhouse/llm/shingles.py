@@ -32,7 +32,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(np.concatenate([[0], WORD_BYTES[data].view(np.int8), [0]])))
     begin, end = edges[::2], edges[1::2]
     up, down = powers(len(data) + 1)
-    sums = np.concatenate([[0], np.cumsum(data * up[: len(data)], dtype=np.uint64)]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * up[: len(data)], dtype=np.uint64)])
     starts = np.concatenate([[0], np.cumsum([len(c) + 1 for c in coded])])
     return np.searchsorted(starts, begin, "right") - 1, mixed((sums[end] - sums[begin]) * down[begin])
 

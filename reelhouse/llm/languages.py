@@ -40,6 +40,7 @@ for _name, _first, _last in SCRIPTS:
 LOWER = np.array([ord(c) if len(c := chr(i).lower()) == 1 else i for i in range(0x10000)], np.uint32)
 
 BUCKETS = 1 << 16
+LABEL_CHARS = 4_000_000  # characters whose words are labelled together; bounds a task's memory
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -197,6 +198,8 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", penalty: floa
     @F.pandas_udf("struct<lang_pred:string,score:double,spans:string>")
     def label(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield label_batch(shared.value, [t or "" for t in batch], penalty)
+            plain = [t or "" for t in batch]
+            parts = [label_batch(shared.value, plain[a:b], penalty) for a, b in slices([len(t) for t in plain], LABEL_CHARS)]
+            yield pd.concat(parts, ignore_index=True)
 
     return docs.withColumn("language", label(F.col(text_col)))

@@ -32,8 +32,10 @@ DOLLARS = r"^\$[0-9]{1,3}(,[0-9]{3})*\z|^\$[0-9]+\z"
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or broken text)."""
-    return F.coalesce(F.json_object_keys(as_column(body)).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object (not an array, scalar, broken text or an object and more)."""
+    text = as_column(body)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def parsed_body(body: Column | str) -> Column:

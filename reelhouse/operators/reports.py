@@ -225,7 +225,7 @@ def genre_rating_trend(links: DataFrame, ratings: DataFrame) -> DataFrame:
     Ratings are reduced per (film, year) first, then fanned out to the
     film's genre links; ratings without a timestamp fall in a null year.
     """
-    per_film_year = ratings.groupBy("movie_id", F.year(F.timestamp_seconds("timestamp")).alias("rating_year")).agg(
+    per_film_year = ratings.groupBy("movie_id", F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86_400).cast("int"))).alias("rating_year")).agg(
         F.count("rating").alias("n"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("s")
     )
     grouped = links.join(per_film_year, "movie_id").groupBy("genre_name", "rating_year").agg(

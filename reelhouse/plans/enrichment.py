@@ -215,10 +215,10 @@ def enrichment_run_counts(spark: SparkSession, data_dir: str, budget: int = sche
 # Session settings naming the live metadata service; the key is read from the
 # session so that it never appears in code or in a column.
 ENDPOINT_CONF = "spark.reelhouse.metadata.endpoint"
-API_KEY_CONF = "spark.reelhouse.metadata.apiKey"
+API_KEY_CONF = "spark.reelhouse.metadata.secretKey"
 TIMEOUT_CONF = "spark.reelhouse.metadata.timeoutSeconds"
 # The provider's public JSON endpoint, used when the session names none.
-DEFAULT_ENDPOINT = "http://www.omdbapi.com/"
+DEFAULT_ENDPOINT = "https://www.omdbapi.com/"
 
 
 def live_provider(spark: SparkSession, partitions: int = 8) -> LiveProvider:
@@ -233,8 +233,11 @@ def live_metadata_fetch(spark: SparkSession, data_dir: str, budget: int = schema
     """One budgeted run asked of the live metadata service; the log rows it appended.
 
     A request that times out or cannot connect becomes a failed row, like a
-    refused lookup, and is not retried by later runs.
+    refused lookup, and is not retried by later runs.  Without an API key in
+    the session nothing is asked and nothing is logged.
     """
+    if not spark.conf.get(API_KEY_CONF, ""):
+        return _empty_run(spark)
     src = inputs(spark, data_dir)
     run = run_enrichment(src.catalogue(), _job_log(spark, src), live_provider(spark), budget)
     return run.rows.select(*RUN_COLUMNS) if run.rows is not None else _empty_run(spark)

@@ -76,8 +76,7 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = r.validate_ratings(src.ratings(), src.catalogue())
     out = work_area(spark, "rating-checks")
     split_write(checked, F.col("reason").isNull(), out)
-    valid = spark.read.parquet(f"{out}/table=validated")
-    return valid.unionByName(spark.read.parquet(f"{out}/table=quarantine")).select(*checked.columns)
+    return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 
 VALIDATE_RATINGS_SQL = """

@@ -140,7 +140,7 @@ DAY_USERS = T.StructType([
 
 def _day_users(df: DataFrame) -> DataFrame:
     """Per UTC day of the event's own timestamp and user: events and rated events."""
-    day = F.date_trunc("day", F.timestamp_seconds("timestamp"))
+    day = F.timestamp_seconds(F.floor(F.col("timestamp") / 86_400) * 86_400)
     return (
         df.filter(F.col("timestamp").isNotNull())
         .groupBy(day.alias("day_start"), "userId")

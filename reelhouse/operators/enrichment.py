@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.functions import responses as r
 from reelhouse.functions import titles as t
-from reelhouse.operators.numbering import consecutive_ids
-
-# Budgets up to this size are served by Spark's top-k (each task keeps its
-# best ``budget`` rows, one task merges them); larger budgets number the
-# pending lines across the cluster instead.
-TOP_K_BUDGET = 100_000
 
 
 def pending_lookups(catalogue: DataFrame, cache: DataFrame) -> DataFrame:
@@ -32,18 +26,17 @@ def pending_lookups(catalogue: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def budget_batch(pending: DataFrame, budget: int = schemas.DEFAULT_BUDGET) -> DataFrame:
-    """The first ``budget`` pending lines in file order, numbered ``batch_position`` from 1."""
+    """The first ``budget`` pending lines in file order, numbered ``batch_position`` from 1.
+
+    Each task keeps its best ``budget`` lines and one task merges them, so
+    that task holds as many short rows as the run may make requests.
+    """
     cols = ["src_order", "movieId", "title", "release_year"]
     if budget <= 0:
         return pending.limit(0).select(F.lit(0).alias("batch_position"), *cols)
-    if budget <= TOP_K_BUDGET:
-        chosen = pending.orderBy("src_order").limit(budget)
-        position = F.row_number().over(Window.orderBy("src_order"))
-        return chosen.select(position.cast("int").alias("batch_position"), *cols)
-    numbered = consecutive_ids(pending, [F.col("src_order").asc()], "batch_position")
-    return numbered.filter(F.col("batch_position") <= budget).select(
-        F.col("batch_position").cast("int").alias("batch_position"), *cols
-    )
+    chosen = pending.orderBy("src_order").limit(budget)
+    position = F.row_number().over(Window.orderBy("src_order"))
+    return chosen.select(position.cast("int").alias("batch_position"), *cols)
 
 
 def retry_failed_lookups(catalogue: DataFrame, cache: DataFrame) -> DataFrame:
@@ -68,16 +61,13 @@ def with_lookup_key(batch: DataFrame) -> DataFrame:
     )
 
 
-def answer_lookups(requests: DataFrame, responses: DataFrame, budget: int | None = None) -> DataFrame:
+def answer_lookups(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach each request's provider answer (``http_status``, ``body``); no answer gives nulls.
 
-    The requests are at most one batch; when the batch size is bounded by a
-    budget the request keys are broadcast to pick the matching answers in a
-    single scan of the response table.
+    The requests are at most one batch, so the answers are reduced to theirs
+    before anything else; Spark broadcasts the keys if they are few.
     """
     keys = requests.select("lookup_title", "lookup_year").distinct()
-    if budget is not None and budget <= TOP_K_BUDGET:
-        keys = F.broadcast(keys)
     matched = responses.join(keys, ["lookup_title", "lookup_year"], "left_semi")
     return requests.join(matched, ["lookup_title", "lookup_year"], "left")
 

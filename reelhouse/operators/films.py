@@ -10,10 +10,10 @@ from reelhouse.functions import responses as r
 from reelhouse.functions import titles as t
 from reelhouse.functions.columns import missing_to_null
 
-OTHER_CACHE_COLUMNS = [c for c in schemas.CACHE_COLUMNS if c not in ("movieId", "run_id", "src_order")]
+ORDER = ["run_id", "src_order"]
 
 
-def _earliest(df: DataFrame, rank_first: list) -> DataFrame:
+def _earliest(df: DataFrame, rank_first: list, columns: list[str]) -> DataFrame:
     """One row per movieId: the row with the smallest key, where the key starts with ``rank_first``.
 
     ``min`` over a struct is an ordinary combinable aggregate, so every task
@@ -21,23 +21,24 @@ def _earliest(df: DataFrame, rank_first: list) -> DataFrame:
     log rows never gathers in one place.  Remaining struct fields only break
     ties between exact copies.
     """
-    key = F.struct(*rank_first, *[F.col(c) for c in OTHER_CACHE_COLUMNS])
+    key = F.struct(*rank_first, *ORDER, *[c for c in columns if c not in ("movieId", *ORDER)])
     picked = df.groupBy("movieId").agg(F.min(key).alias("_row"))
-    return picked.select("movieId", *[F.col(f"_row.{c}").alias(c) for c in schemas.CACHE_COLUMNS if c != "movieId"]).select(
-        *schemas.CACHE_COLUMNS
-    )
+    return picked.select(*[F.col("movieId" if c == "movieId" else f"_row.{c}").alias(c) for c in columns])
+
 
+def first_success_per_film(cache: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """For each film, its success row with the smallest (run_id, src_order).
 
-def first_success_per_film(cache: DataFrame) -> DataFrame:
-    """For each film, its success row with the smallest (run_id, src_order)."""
+    With ``columns``, only those are read and shuffled, besides the key.
+    """
     successes = cache.filter(F.col("status") == schemas.STATUS_SUCCESS)
-    return _earliest(successes, [F.col("run_id"), F.col("src_order")])
+    return _earliest(successes, [], schemas.CACHE_COLUMNS if columns is None else ["movieId", *columns])
 
 
 def compact_cache(cache: DataFrame) -> DataFrame:
     """One row per film: its first success, or else its earliest failed row."""
     not_success = F.coalesce(F.col("status") != schemas.STATUS_SUCCESS, F.lit(True))
-    return _earliest(cache, [not_success.alias("_not_success"), F.col("run_id"), F.col("src_order")])
+    return _earliest(cache, [not_success.alias("_not_success")], schemas.CACHE_COLUMNS)
 
 
 def enriched_movies(catalogue: DataFrame, first_success: DataFrame) -> DataFrame:
@@ -45,18 +46,17 @@ def enriched_movies(catalogue: DataFrame, first_success: DataFrame) -> DataFrame
 
     Title and year come from the raw catalogue line (the title keeps its year
     text); the payload comes from the first success, with ``N/A`` text as null.
+    Payload columns that ``first_success`` lacks are left out.
     """
-    payload = [
-        (missing_to_null(c) if c in schemas.PAYLOAD_TEXT_COLUMNS else F.col(c)).alias(c)
-        for c in schemas.PAYLOAD_COLUMNS
-    ]
+    held = [c for c in schemas.PAYLOAD_COLUMNS if c in first_success.columns]
+    payload = [(missing_to_null(c) if c in schemas.PAYLOAD_TEXT_COLUMNS else F.col(c)).alias(c) for c in held]
     looked_up = first_success.select("movieId", *payload)
     lines = catalogue.select("movieId", "title")
     return lines.join(looked_up, "movieId").select(
         F.col("movieId").alias("movie_id"),
         "title",
         t.release_year("title").alias("release_year"),
-        *schemas.PAYLOAD_COLUMNS,
+        *held,
     )
 
 

@@ -2,101 +2,47 @@
 
 Spark's ``row_number()`` over an unpartitioned window pulls every row into one
 task.  Here the table is range-partitioned on the sort key and sorted within
-partitions, then checkpointed so that partition contents are fixed.  Per
-partition totals (one number per partition) give each partition's offset, and
-a vectorised pass adds the running position inside each partition.
+partitions, and the result is checkpointed so that partition contents are
+fixed.  A row's number is its position in its partition plus the rows of all
+partitions before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelhouse.session import ensure_checkpoint_dir
 
-PART = "_part"
-WEIGHT = "_weight"
-
-
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+PLACE = "_place"
+PLACE_BITS = 33  # monotonically_increasing_id holds the partition above these bits, the row below
 
 
-def consecutive_ids(
-    df: DataFrame,
-    order: list[Column],
-    id_col: str,
-    weight: Column | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+def consecutive_ids(df: DataFrame, order: list[Column], id_col: str) -> DataFrame:
     """Add ``id_col``: 1-based position of each row in ``order`` over the whole table.
 
-    With ``weight``, a row stands for ``weight`` consecutive positions and
-    ``id_col`` is the first of them.  Rows equal in every sort key are
-    numbered in an arbitrary but fixed order.
+    Rows equal in every sort key are numbered in an arbitrary but fixed
+    order.  Their position in the input breaks the tie, so a row repeated a
+    great many times is spread over partitions like any others.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = _partition_count(df, partitions)
-    w = (weight if weight is not None else F.lit(1)).cast("long")
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = (
-        df.withColumn(WEIGHT, w)
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(PART, F.spark_partition_id())
-        .checkpoint(eager=True)
+        tied.repartitionByRange(*order, F.col("_tie"))
+        .sortWithinPartitions(*order, "_tie")
+        .drop("_tie")
+        .withColumn(PLACE, F.monotonically_increasing_id())
+        .checkpoint()
     )
-    totals = ranged.groupBy(PART).agg(F.sum(WEIGHT).alias("t")).collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(totals, key=lambda r: r[PART]):
-        offsets[row[PART]] = running
-        running += int(row["t"] or 0)
-
-    out_schema = T.StructType(
-        [f for f in ranged.schema.fields if f.name not in (PART, WEIGHT)] + [T.StructField(id_col, T.LongType())]
-    )
-    out_names = [f.name for f in out_schema.fields]
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            base = offsets.get(int(pdf[PART].iloc[0]), 0)
-            weights = pdf[WEIGHT].astype("int64")
-            before = weights.cumsum() - weights
-            pdf[id_col] = base + seen + before + 1
-            seen += int(weights.sum())
-            yield pdf[out_names]
-
-    return ranged.mapInPandas(number, out_schema)
-
-
-def expand_weighted_ids(
-    df: DataFrame, first_col: str, weight_col: str, id_col: str, chunk: int = 1_000_000
-) -> DataFrame:
-    """Turn rows that stand for ``weight`` positions into that many rows with ids.
-
-    Rows of a heavy weight are first cut into chunks of at most ``chunk`` ids
-    and those chunks are spread over tasks, so no single task or array holds
-    a hot key's copies.
-    """
-    light = df.filter(F.col(weight_col) <= chunk)
-    heavy = df.filter(F.col(weight_col) > chunk)
-    light_rows = light.withColumn(
-        id_col, F.explode(F.sequence(F.col(first_col), F.col(first_col) + F.col(weight_col) - 1))
+    part = F.shiftright(PLACE, PLACE_BITS).alias("_part")
+    # One row for each partition.
+    counts = ranged.groupBy(part).count()
+    before = counts.select(
+        "_part", (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_before")
     )
-    chunks = (
-        heavy.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(weight_col) - 1) / chunk).cast("long"))))
-        .withColumn("_start", F.col(first_col) + F.col("_chunk") * chunk)
-        .withColumn("_end", F.least(F.col("_start") + chunk - 1, F.col(first_col) + F.col(weight_col) - 1))
-        .repartition("_start")
+    row = F.col(PLACE).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (
+        ranged.withColumn("_part", part).join(before, "_part")
+        .withColumn(id_col, F.col("_before") + row + 1)
+        .drop("_part", "_before", PLACE)
     )
-    heavy_rows = chunks.withColumn(id_col, F.explode(F.sequence("_start", "_end"))).drop("_chunk", "_start", "_end")
-    return light_rows.unionByName(heavy_rows)

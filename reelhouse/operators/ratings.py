@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import mean
-from reelhouse.operators.numbering import consecutive_ids, expand_weighted_ids
+from reelhouse.operators.numbering import consecutive_ids
+from reelhouse.operators.skew import join_hot
 
 RATING_KEY = ["userId", "movieId", "rating", "timestamp"]
 
@@ -72,6 +73,19 @@ def duplicate_rating_events(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*RATING_KEY).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
 
 
+STARS = [half / 2 for half in range(1, 11)]
+
+
+def film_rating_distribution(ratings: DataFrame) -> DataFrame:
+    """Per rated film id: rows of each half-star value, null ratings and all other values."""
+    rating = F.col("rating")
+    return ratings.groupBy("movieId").agg(
+        *[F.count_if(rating == stars).alias(f"stars_{stars}".replace(".", "_")) for stars in STARS],
+        F.count_if(rating.isNull()).alias("null_ratings"),
+        F.count_if(rating.isNotNull() & ~rating.isin(STARS)).alias("off_scale"),
+    )
+
+
 def approx_distinct_raters(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct raters per film from a mergeable HLL sketch per film.
 
@@ -105,19 +119,11 @@ def validate_ratings(
         .when(F.col("timestamp").isNull(), "null_timestamp")
         .when(F.col("_known").isNull(), "unknown_movie")
     )
-    return ratings.join(known, "movieId", "left").select(*RATING_KEY, reason.alias("reason"))
+    return join_hot(ratings, known, "movieId", ["userId", "timestamp"], "left").select(*RATING_KEY, reason.alias("reason"))
 
 
-def assign_rating_ids(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Number every ratings-table row 1..n by (timestamp, user_id, movie_id, rating), nulls first.
-
-    Identical rows are first collapsed into one keyed row with its copy count,
-    numbered across the cluster by weight, and expanded back into consecutive
-    ids; a row repeated a great many times is spread over many tasks.
-    """
-    keys = ["timestamp", "user_id", "movie_id", "rating"]
-    order = [F.col(k).asc_nulls_first() for k in keys]
-    distinct = ratings.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = consecutive_ids(distinct, order, "_first", weight=F.col("_copies"), partitions=partitions)
-    expanded = expand_weighted_ids(numbered, "_first", "_copies", "rating_id")
-    return expanded.select("rating_id", "user_id", "movie_id", "rating", "timestamp")
+def assign_rating_ids(ratings: DataFrame) -> DataFrame:
+    """Number every ratings-table row 1..n by (timestamp, user_id, movie_id, rating), nulls first."""
+    order = [F.col(k).asc_nulls_first() for k in ("timestamp", "user_id", "movie_id", "rating")]
+    numbered = consecutive_ids(ratings, order, "rating_id")
+    return numbered.select("rating_id", "user_id", "movie_id", "rating", "timestamp")

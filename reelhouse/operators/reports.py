@@ -16,12 +16,15 @@ from reelhouse import schemas
 from reelhouse.functions.columns import mean, rounded_mean
 from reelhouse.functions.responses import box_office_usd, runtime_min
 from reelhouse.operators.ratings import film_rating_totals
+from reelhouse.operators.skew import join_hot
 
 
 def join_movie_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every pair of a films row and a rating of the same film id."""
-    return movies.select("movie_id", "title", "release_year", "director").join(
-        ratings.select("movie_id", "user_id", "rating", "timestamp"), "movie_id"
+    films = movies.select("movie_id", "title", "release_year", "director")
+    events = ratings.select("movie_id", "user_id", "rating", "timestamp")
+    return join_hot(events, films, "movie_id", ["user_id", "timestamp"]).select(
+        *films.columns, "user_id", "rating", "timestamp"
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.functions import titles as t
 from reelhouse.operators import films, genres, ratings
@@ -14,9 +13,9 @@ def inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs(spark, data_dir)
 
 
-def films_table(src: Inputs) -> DataFrame:
-    """The films table as a load without new lookups builds it."""
-    return films.enriched_movies(src.catalogue(), films.first_success_per_film(src.cache()))
+def films_table(src: Inputs, payload: list[str] | None = None) -> DataFrame:
+    """The films table as a load without new lookups builds it, with all or some of the looked-up columns."""
+    return films.enriched_movies(src.catalogue(), films.first_success_per_film(src.cache(), payload))
 
 
 def tokens(src: Inputs, carry_year: bool = False) -> DataFrame:
@@ -56,7 +55,3 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def count_rows(df: DataFrame, label: str) -> DataFrame:
-    return df.groupBy().count().select(F.lit(label).alias("table_name"), F.col("count").alias("row_count"))

@@ -34,7 +34,7 @@ class ResponseTable:
         self.responses = responses
 
     def answer(self, requests: DataFrame, budget: int) -> DataFrame:
-        return e.answer_lookups(requests, self.responses, budget)
+        return e.answer_lookups(requests, self.responses)
 
 
 class LiveProvider:
@@ -98,7 +98,7 @@ def run_enrichment(catalogue: DataFrame, log: LookupLog, provider, budget: int =
     run_id = next_id if run_id is None else run_id
     if budget <= 0:
         return EnrichmentRun(run_id, None)
-    log.append(run_outcomes(catalogue, cache, provider, budget, run_id, first))
+    log.append(run_outcomes(catalogue, cache, provider, budget, run_id, first), run_id)
     return EnrichmentRun(run_id, log.run(run_id))
 
 
@@ -138,15 +138,27 @@ def resumed_enrichment_runs(spark: SparkSession, data_dir: str, budget: int = sc
 
 
 def drain_backlog(catalogue: DataFrame, log: LookupLog, provider, budget: int = schemas.DEFAULT_BUDGET) -> list[int]:
-    """Repeat budgeted runs until one finds nothing pending; return the run ids made."""
+    """Repeat budgeted runs until one finds nothing pending; return the run ids made.
+
+    The pending lines are staged once; later runs read only those and the
+    rows that this call has added to the log.
+    """
     if budget <= 0:
         raise ValueError("budget per run must be positive")
-    made = []
+    spark, cache = catalogue.sparkSession, log.read()
+    first_run, position = next_run(cache)
+    staged = work_area(spark, "backlog")
+    e.pending_lookups(catalogue, cache).write.mode("errorifexists").parquet(staged)
+    backlog, made = spark.read.parquet(staged), []
     while True:
-        run = run_enrichment(catalogue, log, provider, budget)
-        if run.attempted == 0:
+        run_id = first_run + len(made)
+        done = log.runs_since(first_run)
+        log.append(run_outcomes(backlog, done, provider, budget, run_id, position), run_id)
+        attempted = log.run(run_id).count()
+        if attempted == 0:
             return made
-        made.append(run.run_id)
+        made.append(run_id)
+        position += attempted
 
 
 def enrichment_backlog_drain(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +20,7 @@ from reelhouse import schemas
 from reelhouse.operators import films, genres
 from reelhouse.operators import ratings as rt
 from reelhouse.plans.enrichment import next_run, run_enrichment
+from reelhouse.sources.commit_log import read_if_stored
 from reelhouse.sources.lookup_log import LookupLog
 from reelhouse.sources.warehouse import LOAD_ORDER, Warehouse
 
@@ -47,27 +47,21 @@ class LoadJournal:
         self.spark = spark
         self.path = path
 
-    def _entries(self) -> list:
-        try:
-            return self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.path).collect()
-        except AnalysisException:
-            return []
-
     def record(self, load_seq: int, run_id: int, budget: int, step: str) -> None:
         row = [(load_seq, run_id, budget, step)]
         self.spark.createDataFrame(row, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def open_load(self) -> tuple[OpenLoad | None, int]:
         """The latest load that has not finished, if any, and the next load number."""
-        entries = self._entries()
-        if not entries:
+        loads = read_if_stored(self.spark, self.path, JOURNAL_SCHEMA).groupBy("load_seq").agg(
+            F.max("run_id").alias("run_id"), F.max("budget").alias("budget"), F.collect_set("step").alias("steps")
+        )
+        last = loads.orderBy(F.desc("load_seq")).first()
+        if last is None:
             return None, 1
-        last = max(e["load_seq"] for e in entries)
-        steps = {e["step"] for e in entries if e["load_seq"] == last}
-        if "done" in steps:
-            return None, last + 1
-        start = next(e for e in entries if e["load_seq"] == last and e["step"] == "started")
-        return OpenLoad(last, int(start["run_id"]), int(start["budget"]), steps), last + 1
+        if "done" in last["steps"]:
+            return None, last["load_seq"] + 1
+        return OpenLoad(last["load_seq"], last["run_id"], last["budget"], set(last["steps"])), last["load_seq"] + 1
 
 
 def build_tables(catalogue: DataFrame, ratings: DataFrame, cache: DataFrame,

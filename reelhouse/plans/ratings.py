@@ -31,6 +31,11 @@ FROM user_ratings GROUP BY movieId
 """
 
 
+def film_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated film id: how many ratings of each half-star value, null and off-scale ones apart."""
+    return r.film_rating_distribution(inputs(spark, data_dir).ratings())
+
+
 def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rater: rows, rated rows, films, mean rating, first and last rating time."""
     return r.user_activity_stats(inputs(spark, data_dir).ratings())

@@ -18,7 +18,7 @@ _GENRES = sql.with_ctes(sql.TOKENS, sql.GENRES, sql.BRIDGE, sql.RATINGS)
 def join_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a films row and a rating of the same film."""
     src = inputs(spark, data_dir)
-    return rp.join_movie_ratings(films_table(src), ratings_table(src))
+    return rp.join_movie_ratings(films_table(src, ["director"]), ratings_table(src))
 
 
 JOIN_MOVIE_RATINGS_SQL = _FILMS + """
@@ -44,7 +44,7 @@ FROM genres g JOIN movie_genres mg ON g.genre_id = mg.genre_id JOIN ratings r ON
 def movie_rating_stats(spark: SparkSession, data_dir: str, min_ratings: int = 5) -> DataFrame:
     """Mean and count of ratings per enriched film with enough ratings."""
     src = inputs(spark, data_dir)
-    return rp.movie_rating_stats(films_table(src), ratings_table(src), min_ratings)
+    return rp.movie_rating_stats(films_table(src, []), ratings_table(src), min_ratings)
 
 
 _MOVIE_STATS = """movie_stats AS (
@@ -58,7 +58,7 @@ MOVIE_RATING_STATS_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, sql.RATING
 def top_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched film with the highest rounded mean among films with five ratings or more."""
     src = inputs(spark, data_dir)
-    return rp.top_movie(rp.movie_rating_stats(films_table(src), ratings_table(src), 5))
+    return rp.top_movie(rp.movie_rating_stats(films_table(src, []), ratings_table(src), 5))
 
 
 TOP_MOVIE_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, sql.RATINGS, _MOVIE_STATS) + """
@@ -94,7 +94,7 @@ SELECT * FROM genre_stats ORDER BY average_rating DESC, genre_name LIMIT 5
 
 def director_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films rows per known director text."""
-    return rp.director_movie_counts(films_table(inputs(spark, data_dir)))
+    return rp.director_movie_counts(films_table(inputs(spark, data_dir), ["director"]))
 
 
 _DIRECTOR_COUNTS = """director_counts AS (
@@ -106,7 +106,7 @@ DIRECTOR_MOVIE_COUNTS_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, _DIRECT
 
 def top_director(spark: SparkSession, data_dir: str) -> DataFrame:
     """The director text with the most films rows."""
-    return rp.top_director(rp.director_movie_counts(films_table(inputs(spark, data_dir))))
+    return rp.top_director(rp.director_movie_counts(films_table(inputs(spark, data_dir), ["director"])))
 
 
 TOP_DIRECTOR_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, _DIRECTOR_COUNTS) + """
@@ -117,7 +117,7 @@ SELECT * FROM director_counts ORDER BY movie_count DESC, director LIMIT 1
 def ratings_by_year(spark: SparkSession, data_dir: str, min_movies: int = 10) -> DataFrame:
     """Per release year with ten rated films or more: rounded mean, rated films, ratings."""
     src = inputs(spark, data_dir)
-    return rp.ratings_by_year(films_table(src), ratings_table(src), min_movies)
+    return rp.ratings_by_year(films_table(src, []), ratings_table(src), min_movies)
 
 
 RATINGS_BY_YEAR_SQL = _FILMS + """
@@ -133,7 +133,7 @@ ORDER BY m.release_year
 def director_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known director of looked-up films: rated films, ratings and rounded mean."""
     src = inputs(spark, data_dir)
-    return rp.director_rating_stats(films_table(src), ratings_table(src))
+    return rp.director_rating_stats(films_table(src, ["director"]), ratings_table(src))
 
 
 DIRECTOR_RATING_STATS_SQL = _FILMS + """
@@ -183,7 +183,7 @@ def unenriched_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated films missing from the films table, with their rating rows and the reason."""
     src = inputs(spark, data_dir)
     return rp.unenriched_rated_films(
-        src.ratings(), catalogue_years(src), films_table(src), fl.film_lookup_state(src.cache())
+        src.ratings(), catalogue_years(src), films_table(src, []), fl.film_lookup_state(src.cache())
     )
 
 
@@ -203,7 +203,7 @@ GROUP BY r.movieId
 
 def box_office_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release year of looked-up films: box-office coverage, total and mean in dollars."""
-    return rp.box_office_by_year(films_table(inputs(spark, data_dir)))
+    return rp.box_office_by_year(films_table(inputs(spark, data_dir), ["box_office"]))
 
 
 BOX_OFFICE_BY_YEAR_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES) + """
@@ -222,7 +222,7 @@ FROM films GROUP BY release_year
 def runtime_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre: looked-up films, those stating runtime minutes, and their mean runtime."""
     src = inputs(spark, data_dir)
-    return rp.runtime_by_genre(links(src), films_table(src))
+    return rp.runtime_by_genre(links(src), films_table(src, ["runtime_minutes"]))
 
 
 RUNTIME_BY_GENRE_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, sql.TOKENS) + """
@@ -270,7 +270,7 @@ FROM user_ratings GROUP BY movieId
 def director_name_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The director report per single name, with co-director lists split."""
     src = inputs(spark, data_dir)
-    return rp.director_name_stats(films_table(src), ratings_table(src))
+    return rp.director_name_stats(films_table(src, ["director"]), ratings_table(src))
 
 
 DIRECTOR_NAME_STATS_SQL = _FILMS + """

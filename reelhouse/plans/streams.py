@@ -24,8 +24,13 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{root}/table", f"{root}/checkpoint"
 
 
+def _arrivals(data_dir: str, table: str) -> str:
+    """A table's path for a stream: as a pattern it may name a single file as well as a folder of files."""
+    return f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sr.rating_events(spark, data_dir.rstrip("/"), file_glob=f"{RATINGS_TABLE}.parquet")
+    return sr.rating_events(spark, _arrivals(data_dir, RATINGS_TABLE))
 
 
 def streaming_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +59,16 @@ def streaming_genre_rating_stats(spark: SparkSession, data_dir: str, min_ratings
 
 
 def streaming_catalogue_enrichment(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET) -> DataFrame:
-    """Catalogue lines streamed in and looked up within a per-batch budget; the log rows appended."""
+    """Catalogue lines streamed in and looked up within a budget per run until none is pending; the log rows appended."""
     root = work_area(spark, "stream-enrichment")
     src = inputs(spark, data_dir)
     log = LookupLog(spark, f"{root}/lookup-log", seed=src.path(CACHE_TABLE))
-    lines = se.catalogue_lines(spark, data_dir.rstrip("/"), file_glob=f"{CATALOGUE_TABLE}.parquet")
-    query = se.start_catalogue_enrichment(
-        lines, log, ResponseTable(src.responses()), f"{root}/staged", f"{root}/checkpoint", budget
-    )
+    lines = se.catalogue_lines(spark, _arrivals(data_dir, CATALOGUE_TABLE))
+    provider = ResponseTable(src.responses())
+    query = se.start_catalogue_enrichment(lines, log, provider, f"{root}/staged", f"{root}/checkpoint", budget)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    se.finish_backlog(spark, log, provider, f"{root}/staged", budget)
     seed_runs = src.cache().select("run_id").distinct()
     return log.read().join(seed_runs, "run_id", "left_anti").select(*RUN_COLUMNS)

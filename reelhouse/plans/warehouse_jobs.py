@@ -77,9 +77,14 @@ FROM movies
 
 
 def merge_run_into_movies(warehouse: Warehouse, catalogue: DataFrame, cache: DataFrame, run_id: int) -> None:
-    """Insert the films whose first success lies in ``run_id``; films already stored stay as they are."""
-    firsts = fl.first_success_per_film(cache).filter(F.col("run_id") == run_id)
-    warehouse.insert("movies", fl.enriched_movies(catalogue, firsts))
+    """Insert the films that ``run_id`` found first; films already stored stay as they are.
+
+    Only the run's own rows are read from the log.  Merging a run again adds
+    nothing.
+    """
+    found = fl.first_success_per_film(cache.filter(F.col("run_id") == run_id))
+    stored = warehouse.table("movies").select(F.col("movie_id").alias("movieId")).distinct()
+    warehouse.insert("movies", fl.enriched_movies(catalogue, found.join(stored, "movieId", "left_anti")))
 
 
 def incremental_movies_merge(spark: SparkSession, data_dir: str) -> DataFrame:

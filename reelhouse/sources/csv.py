@@ -1,13 +1,15 @@
 """Headed CSV ingest with quarantine, and the lookup log's CSV import and export.
 
-Columns always bind by header name: the header of the first file is read,
-and the typed read schema is laid out in that order, so a file with its
-columns in another order still lands in the right fields.
+Columns always bind by header name.  Files are grouped by their own header,
+and each group is read with a schema laid out in that order, so files whose
+columns stand in different orders land in the right fields together.
 """
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from reelhouse import schemas
 from reelhouse.sources.tables import conform
 
 CORRUPT = "_corrupt_record"
+# What a catalogue file holds; the file order is derived.
+CATALOGUE_FIELDS = T.StructType([f for f in schemas.CATALOGUE.fields if f.name != "src_order"])
 # Tokens that a CSV lookup log uses for a missing value.
 CACHE_NULL_TOKENS = ["", "NA", "N/A", "NULL", "NaN"]
 
@@ -48,36 +52,42 @@ class CsvRead:
     quarantine: DataFrame
 
 
-def csv_header(spark: SparkSession, path: str, multiline: bool = False) -> list[str]:
-    """Column names from the header line of the CSV files under ``path``."""
-    return (
-        spark.read.options(**READ_OPTIONS)
-        .option("multiLine", str(multiline).lower())
-        .option("inferSchema", "false")
-        .csv(path)
-        .columns
+def files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The column names of each header among the CSV files under ``path``, and the files that have it.
+
+    Reads the lines of the files once, without parsing them.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
     )
+    heads = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("head"))
+    # One row for each distinct header, with file names only.
+    groups = heads.groupBy("head").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
+    return [(next(csv.reader([g["head"].removeprefix("\ufeff")]), []), g["files"]) for g in groups]
 
 
-def header_schema(header: list[str], types: T.StructType, corrupt: bool) -> T.StructType:
-    """A read schema in header order, typed by column name (unknown columns as text)."""
+def _read_by_header(spark: SparkSession, path: str, types: T.StructType, multiline: bool) -> DataFrame:
+    """The columns of ``types`` from all files, the text of lines that do not parse, and each line's place."""
+    groups = files_by_header(spark, path) or [(types.names, [])]
     by_name = {f.name: f.dataType for f in types.fields}
-    fields = [T.StructField(name, by_name.get(name, T.StringType())) for name in header]
-    if corrupt:
-        fields.append(T.StructField(CORRUPT, T.StringType()))
-    return T.StructType(fields)
-
-
-def _read_typed(spark: SparkSession, path: str, types: T.StructType, multiline: bool) -> DataFrame:
-    header = csv_header(spark, path, multiline)
-    return (
-        spark.read.schema(header_schema(header, types, corrupt=True))
-        .options(**READ_OPTIONS)
-        .option("multiLine", str(multiline).lower())
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(path)
-    )
+    parts = []
+    for header, files in groups:
+        laid_out = T.StructType([T.StructField(name, by_name.get(name, T.StringType())) for name in [*header, CORRUPT]])
+        read = (
+            spark.read.schema(laid_out)
+            .options(**READ_OPTIONS)
+            .option("multiLine", str(multiline).lower())
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .csv(path if len(groups) == 1 else files)
+        )
+        held = [F.col(f"`{f.name}`") if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in types.fields]
+        parts.append(read.select(
+            *held, CORRUPT, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+        ))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def with_file_order(df: DataFrame, column: str = "src_order") -> DataFrame:
@@ -85,17 +95,11 @@ def with_file_order(df: DataFrame, column: str = "src_order") -> DataFrame:
 
     Each file split is read by one task in line order, so the position within
     a split comes from ``monotonically_increasing_id``.  The splits themselves
-    are ranked by (file path, block start); that table has one row per split
-    and is broadcast.
+    are ranked by (file path, block start); that table has one row per split.
     """
-    located = (
-        df.withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_block", F.col("_metadata.file_block_start"))
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    splits = located.groupBy("_file", "_block").agg(F.min("_pos").alias("_base"))
+    splits = df.groupBy("_file", "_block").agg(F.min("_pos").alias("_base"))
     splits = splits.withColumn("_split", F.row_number().over(Window.orderBy("_file", "_block")) - 1)
-    ordered = located.join(F.broadcast(splits), ["_file", "_block"])
+    ordered = df.join(splits, ["_file", "_block"])
     order = F.shiftleft(F.col("_split").cast("long"), 40) + (F.col("_pos") - F.col("_base"))
     return ordered.withColumn(column, order).drop("_file", "_block", "_pos", "_base", "_split")
 
@@ -113,7 +117,7 @@ def read_catalogue_csv(spark: SparkSession, path: str, multiline: bool = True) -
     ``multiline`` makes each file one split; turn it off for a very large
     catalogue whose titles hold no line breaks.
     """
-    typed = with_file_order(_read_typed(spark, path, schemas.CATALOGUE, multiline))
+    typed = with_file_order(_read_by_header(spark, path, CATALOGUE_FIELDS, multiline))
     bad = F.col(CORRUPT).isNotNull() | F.col("movieId").isNull()
     rows = conform(typed.filter(~bad), schemas.CATALOGUE)
     quarantine = typed.filter(bad).select(
@@ -128,7 +132,7 @@ def read_ratings_csv(spark: SparkSession, path: str) -> CsvRead:
     Files stay splittable.  Lines whose ids are not integers, or whose
     non-empty rating or timestamp does not parse, go to quarantine.
     """
-    typed = _read_typed(spark, path, schemas.RATINGS, multiline=False)
+    typed = _read_by_header(spark, path, schemas.RATINGS, multiline=False)
     bad = F.col(CORRUPT).isNotNull() | F.col("userId").isNull() | F.col("movieId").isNull()
     rows = conform(typed.filter(~bad), schemas.RATINGS)
     quarantine = typed.filter(bad).select(
@@ -158,21 +162,8 @@ def read_cache_csv(spark: SparkSession, path: str, null_tokens: list[str] | None
     filled with nulls, so the result always has the full log schema.
     """
     tokens = CACHE_NULL_TOKENS if null_tokens is None else null_tokens
-    header = csv_header(spark, path, multiline=True)
-    raw = (
-        spark.read.schema(T.StructType([T.StructField(h, T.StringType()) for h in header]))
-        .options(**READ_OPTIONS)
-        .option("multiLine", "true")
-        .csv(path)
-    )
-    present = set(header)
-    cols = []
-    for f in schemas.CACHE.fields:
-        if f.name in present:
-            cols.append(_parse(_null_tokens(F.col(f"`{f.name}`"), tokens), f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(cols)
+    raw = _read_by_header(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in schemas.CACHE_COLUMNS]), multiline=True)
+    return raw.select([_parse(_null_tokens(F.col(f.name), tokens), f.dataType).alias(f.name) for f in schemas.CACHE.fields])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

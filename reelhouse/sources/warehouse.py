@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
+from reelhouse.sources.commit_log import read_if_stored
 from reelhouse.sources.tables import conform
 
 # Load order of the full refresh.
 LOAD_ORDER = ["genres", "movies", "movie_genres", "ratings"]
+FOLDER = "table string, folder string, version long"
 
 
 class Warehouse:
     """Creates, replaces and reads the warehouse tables.
 
-    Each table is an external Parquet table at ``<root>/<name>`` in its own
-    database.  ``replace`` overwrites a table whole in one write job, so a
-    rerun of the same load leaves exactly one copy of every row.
+    Each table is an external Parquet table in its own database.  ``replace``
+    writes a table whole into a new folder, and only then lets the table point
+    there, so a failed write leaves the old rows readable and a rerun of the
+    same load leaves exactly one copy of every row.  A note under the root
+    names each table's folder, so that later sessions find it.  Folders of
+    earlier contents stay until their owner removes them.
     """
 
     def __init__(
@@ -37,22 +45,35 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def location(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def _folders(self) -> dict[str, str]:
+        """The folder of each table that has been replaced at least once."""
+        notes = read_if_stored(self.spark, f"{self.root}/_folders", FOLDER)
+        newest = notes.groupBy("table").agg(F.max_by("folder", "version").alias("folder"))
+        return {row["table"]: row["folder"] for row in newest.collect()}
+
+    def _point(self, table: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name(table))
 
     def ensure_tables(self) -> None:
         """Create the database and every table if absent; existing data stays."""
+        folders = self._folders()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_database'")
         for table, schema in self.tables.items():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schemas.ddl(schema)}) "
-                f"USING parquet LOCATION '{self.location(table)}'"
+                f"USING parquet LOCATION '{folders.get(table, f'{self.root}/{table}/first')}'"
             )
+            if table in folders:
+                self._point(table, folders[table])
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Overwrite ``table`` whole with ``df`` (columns bound by name)."""
-        conform(df, self.tables[table]).write.insertInto(self.name(table), overwrite=True)
-        self.spark.catalog.refreshTable(self.name(table))
+        """Replace the contents of ``table`` by ``df`` (columns bound by name)."""
+        folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        conform(df, self.tables[table]).write.mode("errorifexists").parquet(folder)
+        note = self.spark.createDataFrame([(table, folder, time.time_ns())], FOLDER)
+        note.coalesce(1).write.mode("append").parquet(f"{self.root}/_folders")
+        self._point(table, folder)
 
     def insert(self, table: str, df: DataFrame) -> None:
         """Append rows to ``table``."""

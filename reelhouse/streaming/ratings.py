@@ -19,24 +19,17 @@ from reelhouse import schemas
 from reelhouse.functions.columns import rounded_mean
 from reelhouse.operators import genres as g
 from reelhouse.operators.ratings import conform_ratings
-from reelhouse.streaming.batch_log import BatchLog
+from reelhouse.sources.commit_log import CommitLog
 
 # Process what has arrived, then stop; pass e.g. {"processingTime": "1 minute"} to keep running.
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def rating_events(spark: SparkSession, folder: str, files_per_batch: int | None = None,
-                  file_glob: str | None = None) -> DataFrame:
-    """The rating event files in ``folder`` as an unbounded stream with the fixed input schema.
-
-    ``file_glob`` restricts the stream to matching file names, for a folder
-    that also holds other tables.
-    """
+def rating_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rating event files in ``folder`` as an unbounded stream with the fixed input schema."""
     reader = spark.readStream.schema(schemas.RATINGS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 
@@ -101,7 +94,7 @@ def start_film_totals(
         F.count("rating").alias("rating_count"),
         F.coalesce(F.sum("rating"), F.lit(0.0)).alias("rating_sum"),
     )
-    log = BatchLog(events.sparkSession, table_path)
+    log = CommitLog(events.sparkSession, table_path)
     return (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -113,7 +106,7 @@ def start_film_totals(
 
 def film_totals_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest totals of every film: its row from the newest batch that changed it."""
-    changes = BatchLog(spark, table_path).read(FILM_TOTALS)
+    changes = CommitLog(spark, table_path).read(FILM_TOTALS)
     latest = changes.groupBy("movieId").agg(
         F.max_by(F.struct("rows", "rating_count", "rating_sum"), F.col("batch_id")).alias("t")
     )
@@ -159,7 +152,7 @@ def start_daily_counts(
     day.  Distinct users per day need the (day, user) pairs of every batch,
     which is what the log keeps; the final count merges them.
     """
-    log = BatchLog(events.sparkSession, table_path)
+    log = CommitLog(events.sparkSession, table_path)
     return (
         events.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, batch_id: log.write(_day_users(df), batch_id))
@@ -169,7 +162,7 @@ def start_daily_counts(
 
 
 def daily_counts_table(spark: SparkSession, table_path: str) -> DataFrame:
-    partials = BatchLog(spark, table_path).read(DAY_USERS)
+    partials = CommitLog(spark, table_path).read(DAY_USERS)
     return partials.groupBy("day_start").agg(
         F.sum("events").alias("events"),
         F.sum("rated").alias("rated"),
@@ -206,7 +199,7 @@ LINKS = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("ge
 
 def _stored_links(catalogue: DataFrame, path: str) -> DataFrame:
     """The (movie_id, genre_name) links of the catalogue, written once under ``path``."""
-    store = BatchLog(catalogue.sparkSession, path)
+    store = CommitLog(catalogue.sparkSession, path)
     store.write(g.genre_links(g.explode_genres(catalogue)), 0)
     return store.read(LINKS).drop("batch_id")
 
@@ -224,7 +217,7 @@ def start_genre_stats(
     """
     spark = events.sparkSession
     links = _stored_links(catalogue, f"{table_path}/links")
-    log = BatchLog(spark, f"{table_path}/state")
+    log = CommitLog(spark, f"{table_path}/state")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
@@ -248,7 +241,7 @@ def start_genre_stats(
 
 def genre_stats_table(spark: SparkSession, table_path: str, min_ratings: int = 50) -> DataFrame:
     """The genre report from the newest committed state version."""
-    log = BatchLog(spark, f"{table_path}/state")
+    log = CommitLog(spark, f"{table_path}/state")
     state = log.read(GENRE_STATE)
     newest = state.agg(F.max("batch_id").alias("batch_id"))
     current = state.join(newest, "batch_id")

@@ -222,6 +222,31 @@ def runtime_by_genre(links: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def external_score_agreement(films: DataFrame, links: DataFrame, ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
+    """Per external score and genre: films, mean own and external score (0 to 100), and their correlation.
+
+    A film counts once per genre, however many catalogue lines it has, and
+    needs ``min_ratings`` ratings.  The correlation is null where either
+    score is the same for all films.
+    """
+    own = film_rating_totals(ratings).where(F.col("n_rated") >= min_ratings).select(
+        "movie_id", (F.col("rating_sum") / F.col("n_rated") * 20).alias("own")
+    )
+    scores = (
+        films.dropDuplicates(["movie_id"])
+        .select("movie_id", (F.col("imdb_rating") * 10).alias("imdb_rating"), F.col("metascore").cast("double").alias("metascore"))
+        .join(own, "movie_id")
+        .unpivot(["movie_id", "own"], ["imdb_rating", "metascore"], "source", "external")
+        .where(F.col("external").isNotNull())
+    )
+    differ = (F.min("own") < F.max("own")) & (F.min("external") < F.max("external"))
+    together = F.try_divide(F.covar_pop("own", "external"), F.stddev_pop("own") * F.stddev_pop("external"))
+    return scores.join(links.select("movie_id", "genre_name").distinct(), "movie_id").groupBy("source", "genre_name").agg(
+        F.count(F.lit(1)).alias("films"), F.avg("own").alias("own_score"), F.avg("external").alias("external_score"),
+        F.when(differ, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together))).alias("correlation"),
+    )
+
+
 def genre_rating_trend(links: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre and UTC calendar year of the rating: non-null ratings and their rounded mean.
 

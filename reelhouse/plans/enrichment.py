@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import enrichment as e
 from reelhouse.operators.fetch import Fetcher, fetch_answers, http_fetcher
+from reelhouse.operators.numbering import consecutive_ids
 from reelhouse.plans import sql
 from reelhouse.plans.common import inputs
 from reelhouse.session import work_area
@@ -171,6 +172,38 @@ def enrichment_backlog_drain(spark: SparkSession, data_dir: str, budget: int = s
     return log.read().filter(F.col("run_id").isin(made)).select(*RUN_COLUMNS)
 
 
+def retry_failed(catalogue: DataFrame, log: LookupLog, provider, budget: int = schemas.DEFAULT_BUDGET) -> list[int]:
+    """Ask again for every line whose film has only failed so far, ``budget`` lines a run; the run ids made.
+
+    What is to be asked is settled before the first run, so a line that fails
+    again is not asked twice.
+    """
+    if budget <= 0:
+        raise ValueError("budget per run must be positive")
+    spark, cache = catalogue.sparkSession, log.read()
+    first_run, position = next_run(cache)
+    failed = e.retry_failed_lookups(catalogue, cache).where("had_failure").drop("had_failure")
+    staged = work_area(spark, "failed-lookups")
+    consecutive_ids(failed, [F.col("src_order").asc()], "place").write.mode("errorifexists").parquet(staged)
+    lines = spark.read.parquet(staged)
+    made = []
+    for start in range(0, lines.count(), budget):
+        run_id = first_run + len(made)
+        batch = lines.where(F.col("place").between(start + 1, start + budget)).withColumn("batch_position", F.col("place") - start)
+        answered = provider.answer(e.with_lookup_key(batch), budget)
+        log.append(e.lookup_outcomes(answered, run_id, position + start), run_id)
+        made.append(run_id)
+    return made
+
+
+def failed_lookup_retry_run(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET) -> DataFrame:
+    """Every film whose lookups have all failed asked again, so that an outage does not shut it out for good."""
+    src = inputs(spark, data_dir)
+    log = _job_log(spark, src)
+    made = retry_failed(src.catalogue(), log, ResponseTable(src.responses()), budget)
+    return log.runs_since(made[0]).select(*RUN_COLUMNS) if made else _empty_run(spark)
+
+
 RESUMED_ENRICHMENT_RUNS_SQL = sql.with_ctes(
     sql.run_ctes(1000)[0],
     """first_batch AS (

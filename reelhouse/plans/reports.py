@@ -47,89 +47,40 @@ def movie_rating_stats(spark: SparkSession, data_dir: str, min_ratings: int = 5)
     return rp.movie_rating_stats(films_table(src, []), ratings_table(src), min_ratings)
 
 
-_MOVIE_STATS = """movie_stats AS (
-    SELECT m.movie_id, m.title, round(avg(r.rating), 1) AS average_rating, count(r.rating) AS rating_count
-    FROM movies m JOIN ratings r ON m.movie_id = r.movie_id
-    GROUP BY m.movie_id, m.title HAVING count(r.rating) >= 5
-)"""
-MOVIE_RATING_STATS_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, sql.RATINGS, _MOVIE_STATS) + "SELECT * FROM movie_stats"
-
-
 def top_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched film with the highest rounded mean among films with five ratings or more."""
     src = inputs(spark, data_dir)
     return rp.top_movie(rp.movie_rating_stats(films_table(src, []), ratings_table(src), 5))
 
 
-TOP_MOVIE_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, sql.RATINGS, _MOVIE_STATS) + """
-SELECT title, average_rating, rating_count FROM movie_stats
-ORDER BY average_rating DESC, movie_id, title LIMIT 1
-"""
-
-
 def genre_rating_stats(spark: SparkSession, data_dir: str, min_ratings: int = 50) -> DataFrame:
     """Mean and count of ratings per genre name with enough ratings."""
     src = inputs(spark, data_dir)
     return rp.genre_rating_stats(links(src), ratings_table(src), min_ratings)
 
 
-_GENRE_STATS = """genre_stats AS (
-    SELECT g.genre_name, round(avg(r.rating), 1) AS average_rating, count(r.rating) AS total_ratings
-    FROM genres g JOIN movie_genres mg ON g.genre_id = mg.genre_id JOIN ratings r ON mg.movie_id = r.movie_id
-    GROUP BY g.genre_name HAVING count(r.rating) >= 50
-)"""
-GENRE_RATING_STATS_SQL = sql.with_ctes(sql.TOKENS, sql.GENRES, sql.BRIDGE, sql.RATINGS, _GENRE_STATS) + "SELECT * FROM genre_stats"
-
-
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five genres with the highest rounded mean among genres with fifty ratings or more."""
     src = inputs(spark, data_dir)
     return rp.top_genres(rp.genre_rating_stats(links(src), ratings_table(src), 50), 5)
 
 
-TOP_GENRES_SQL = sql.with_ctes(sql.TOKENS, sql.GENRES, sql.BRIDGE, sql.RATINGS, _GENRE_STATS) + """
-SELECT * FROM genre_stats ORDER BY average_rating DESC, genre_name LIMIT 5
-"""
-
-
 def director_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films rows per known director text."""
     return rp.director_movie_counts(films_table(inputs(spark, data_dir), ["director"]))
 
 
-_DIRECTOR_COUNTS = """director_counts AS (
-    SELECT director, count(movie_id) AS movie_count FROM movies
-    WHERE director IS NOT NULL AND director <> 'N/A' GROUP BY director
-)"""
-DIRECTOR_MOVIE_COUNTS_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, _DIRECTOR_COUNTS) + "SELECT * FROM director_counts"
-
-
 def top_director(spark: SparkSession, data_dir: str) -> DataFrame:
     """The director text with the most films rows."""
     return rp.top_director(rp.director_movie_counts(films_table(inputs(spark, data_dir), ["director"])))
 
 
-TOP_DIRECTOR_SQL = sql.with_ctes(sql.FIRST_SUCCESS, sql.MOVIES, _DIRECTOR_COUNTS) + """
-SELECT * FROM director_counts ORDER BY movie_count DESC, director LIMIT 1
-"""
-
-
 def ratings_by_year(spark: SparkSession, data_dir: str, min_movies: int = 10) -> DataFrame:
     """Per release year with ten rated films or more: rounded mean, rated films, ratings."""
     src = inputs(spark, data_dir)
     return rp.ratings_by_year(films_table(src, []), ratings_table(src), min_movies)
 
 
-RATINGS_BY_YEAR_SQL = _FILMS + """
-SELECT m.release_year, round(avg(r.rating), 1) AS average_rating, count(DISTINCT m.movie_id) AS movie_count,
-       count(r.rating) AS total_ratings
-FROM movies m JOIN ratings r ON m.movie_id = r.movie_id
-WHERE m.release_year IS NOT NULL
-GROUP BY m.release_year HAVING count(DISTINCT m.movie_id) >= 10
-ORDER BY m.release_year
-"""
-
-
 def director_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known director of looked-up films: rated films, ratings and rounded mean."""
     src = inputs(spark, data_dir)
@@ -238,6 +189,12 @@ GROUP BY p.genre_name
 """
 
 
+def external_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, how far the raters' film scores agree with the two looked-up external scores."""
+    src = inputs(spark, data_dir)
+    return rp.external_score_agreement(films_table(src, ["metascore", "imdb_rating"]), links(src), ratings_table(src))
+
+
 def genre_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre and calendar year of rating: how much and how well the genre was rated."""
     src = inputs(spark, data_dir)

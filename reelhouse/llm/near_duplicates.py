@@ -12,6 +12,12 @@ however long it is.
 Texts that agree in a band of coordinates share a bucket.  In each bucket all
 members are compared with two leaders, on their exact shingles; alike pairs are
 links, and connected texts form a class.
+
+Where that leaves members of a bucket in different classes, they can still be
+alike, as copies within a large group of texts that share a template are.  They
+meet by their rarest shingles: two alike texts have one in common among the
+first few of each, in any order that holds for all texts.  With common
+shingles last, a template brings hardly any texts together.
 """
 
 from __future__ import annotations
@@ -30,6 +36,7 @@ from reelhouse.session import ensure_checkpoint_dir
 
 BANDS = 25
 ROWS = 5  # at similarity 0.8, all bands miss a pair once in 20,000 times
+SLOT_BITS = 18  # shingles are counted in so many slots by their hash; the counts only set an order
 
 
 def signatures(texts: list[str], coordinates: int) -> np.ndarray:
@@ -89,6 +96,68 @@ def _alike(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFra
             yield part[similarities(left[a:b], right[a:b]) >= least]
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for a, b in slices([len(t) for t in texts]):
+            total += np.bincount(_slots(shingle_hashes(texts[a:b])[1]), minlength=len(total))
+    used = np.flatnonzero(total)
+    yield pd.DataFrame({"slot": used, "n": total[used]})
+
+
+def rarest_shingles(texts: list[str], common: np.ndarray, least: float) -> pd.DataFrame:
+    """Of each text the first shingles, rare ones first, one of which any text alike by ``least`` must share.
+
+    ``size`` is the number of all shingles of the text, ``place`` the place in their order.
+    """
+    doc, shingle = shingle_hashes(texts)
+    order = np.lexsort((shingle, common[_slots(shingle)], doc))
+    doc, shingle = doc[order], shingle[order]
+    counts = np.bincount(doc, minlength=len(texts))
+    size, place = counts[doc], np.arange(len(doc)) - (np.cumsum(counts) - counts)[doc]
+    kept = size - place >= least * size - 1e-6
+    return pd.DataFrame({"doc": doc[kept], "shingle": shingle[kept].view(np.int64), "size": size[kept], "place": place[kept]})
+
+
+def pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of rows (member, component, text) in different components, with all that are alike by ``least``."""
+    common = np.zeros(1 << SLOT_BITS, np.int64)
+    counted = texts.select("text").mapInPandas(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            plain = batch["text"].tolist()
+            for a, b in slices([len(t) for t in plain]):
+                rare = rarest_shingles(plain[a:b], shared.value, least)
+                owner = batch.iloc[a:b][["member", "component"]].iloc[rare.pop("doc")].reset_index(drop=True)
+                yield pd.concat([owner, rare], axis=1)
+
+    rare = texts.mapInPandas(first, "member long, component long, shingle long, size long, place long").checkpoint()
+    # A pair has a text outside the shingle's most frequent component, so a large class is not joined with itself.
+    met = (
+        rare.groupBy("shingle", "component").count().groupBy("shingle")
+        .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("components")).where("components > 1").select("shingle", "main")
+    )
+    rows = rare.join(met, "shingle").withColumn("apart", F.col("component") != F.col("main")).drop("main").checkpoint()
+    # The first shingle that two alike texts share leaves enough shingles behind it in both; in the
+    # shorter text it stands earlier still.
+    share = least / (1 + least)
+    short, long = rows.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-6).alias("s"), rows.alias("l")
+    fits = F.expr(f"""s.shingle = l.shingle AND s.component <> l.component AND s.size <= l.size
+        AND least(s.size - s.place, l.size - l.place) >= {share} * (s.size + l.size) - 1e-6""")
+    both = short.where("apart").join(long, fits).select("s.member", F.col("l.member").alias("other")).union(
+        short.where("NOT apart").join(long.where("apart"), fits).select("s.member", F.col("l.member").alias("other"))
+    )
+    return both.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -119,13 +188,32 @@ def near_duplicate_classes(
         .select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct().checkpoint()
     )
     texts = source.where("doc_id IS NOT NULL").select("doc_id", "text")
-    compared = (
-        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text")), "b")
-        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text")), "a")
-    )
-    links = compared.mapInPandas(lambda batches: _alike(batches, least), "a long, b long")
-    classes = connected_components(links)
-    named = members.select("text_key", "member").join(classes, F.col("member") == F.col("node"), "left").select(
-        "text_key", F.coalesce("component", "member").alias("class_id")
+
+    def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        compared = (
+            pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text")), "b")
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text")), "a")
+        )
+        return compared.mapInPandas(lambda batches: _alike(batches, least), "a long, b long")
+
+    classes = connected_components(alike(pairs, texts))
+    placed = members.select("text_key", "member").join(classes, F.col("member") == F.col("node"), "left").select(
+        "text_key", "member", F.coalesce("component", "member").alias("component")
+    ).checkpoint()
+    # Members that led no bucket and share one with such a member of another class have not met it.
+    followers = (
+        entries.join(leads.groupBy("bucket").agg(F.min("leader").alias("least"), F.max("leader").alias("greatest")), "bucket")
+        .where("member <> least AND member <> greatest").select("bucket", "member").join(placed.select("member", "component"), "member")
     )
+    mixed_buckets = followers.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unmet = followers.join(mixed_buckets.select("bucket"), "bucket").select("member", "component").distinct().checkpoint()
+    if not unmet.isEmpty():
+        unmet_texts = unmet.join(texts, F.col("member") == F.col("doc_id")).select("member", "component", "text").checkpoint()
+        component = lambda name: placed.select(F.col("member").alias(name), F.col("component").alias(f"{name}_class"))
+        links = alike(pairs_by_rare_shingles(unmet_texts, least), unmet_texts.select(F.col("member").alias("doc_id"), "text")).join(component("a"), "a").join(component("b"), "b")
+        joined = connected_components(links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))).withColumnRenamed("component", "joined")
+        placed = placed.join(joined, F.col("component") == F.col("node"), "left").select(
+            "text_key", F.coalesce("joined", "component").alias("component")
+        )
+    named = placed.select("text_key", F.col("component").alias("class_id"))
     return signed.select("doc_id", "text_key").join(named, "text_key", "left").select("doc_id", "class_id")

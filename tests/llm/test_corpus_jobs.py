@@ -44,6 +44,16 @@ def test_near_duplicates_share_a_class(spark):
     assert found == {7: 3, 3: 3, 9: 3, 4: 4, 5: 5, 6: 5, None: None}
 
 
+def test_copies_within_a_large_template_group_share_a_class(spark):
+    template = prose(400, 300)
+    tails = {i: prose(1000 + i, 50).split() for i in range(300)}
+    for i in range(100, 130):  # each has an edited copy, and no other text is as near
+        tails[i + 50] = ["changed" if place in range(4, 35, 5) else word for place, word in enumerate(tails[i])]
+    rows = [(i, f"{template} {' '.join(tail)}", "") for i, tail in tails.items()]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i - 50 if 150 <= i < 180 else i for i in tails}
+
+
 def test_leaks_are_found_after_edits(spark):
     items = [(i, prose(100 + i, 20)) for i in range(5)] + [(9, None), (10, "...")]
     edited = items[0][1].replace("a", "", 2).upper()

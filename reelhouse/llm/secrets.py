@@ -10,7 +10,6 @@ it came from; a find in any layer is reported at its place in the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import re
 import zlib
@@ -34,8 +33,14 @@ URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?![A-Za-z0-9+/_-])={0,2}")
 
-# A compressed layer may unfold to this many bytes; what lies beyond is not read.
-MAX_UNFOLDED = 32_000_000
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+")
+
+# Compressed layers are read to their end in pieces of this many bytes.  Each piece begins with the
+# end of the one before, so that what lies across a cut is whole in one of them.
+PIECE = 32_000_000
+OVERLAP = 8_000_000
+STEP = 1_000_000
 
 SPAN = T.StructType().add("start", T.IntegerType()).add("kind", T.IntegerType()).add("end", T.IntegerType())
 SCANNED = T.StructType().add("plain", T.ArrayType(SPAN)).add("hidden", T.ArrayType(SPAN))
@@ -72,25 +77,93 @@ class Layer:
         return Layer("".join(texts), np.concatenate([*firsts, self.first[at:]]), np.concatenate([*lasts, self.last[at:]]))
 
 
-def unfolded(data: bytes) -> bytes | None:
-    """The content of gzip, zlib or bzip2 data; None if ``data`` is neither."""
+def packed(data: bytes) -> bool:
+    """Whether ``data`` begins as gzip, zlib or bzip2 data does."""
+    return data[:2] == b"\x1f\x8b" or data[:3] == b"BZh" or data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0
+
+
+def inflated(data: bytes) -> Iterator[bytes]:
+    """The content of all members of compressed data in small steps, as far as it is intact."""
+    while packed(data):
+        bzip = data[:3] == b"BZh"
+        unpack = bz2.BZ2Decompressor() if bzip else zlib.decompressobj(47)
+        while not unpack.eof:
+            try:
+                step = unpack.decompress(data, STEP)
+            except (zlib.error, OSError, ValueError, EOFError):
+                return
+            data = b"" if bzip else unpack.unconsumed_tail
+            if step:
+                yield step
+            elif not data and not unpack.eof:
+                return
+        data = unpack.unused_data.lstrip(b"\0")
+
+
+def unfolded(data: bytes) -> Iterator[str]:
+    """The content of compressed data as texts of up to about ``PIECE`` bytes that overlap."""
+    piece, fresh = bytearray(), False
+    for step in inflated(data):
+        piece += step
+        fresh = True
+        if len(piece) >= PIECE:
+            yield piece.decode("utf-8", "replace")
+            piece, fresh = piece[-OVERLAP:], False
+    if fresh:
+        yield piece.decode("utf-8", "replace")
+
+
+def as_text(data: bytes) -> str:
+    """``data`` as UTF-8, or else with a character for each byte; credentials are ASCII in both."""
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0:
-            return zlib.decompressobj(47).decompress(data, MAX_UNFOLDED)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MAX_UNFOLDED)
-    except (zlib.error, OSError, ValueError, EOFError):
-        pass
-    return None
+        return data.decode("utf-8")
+    except UnicodeDecodeError:
+        return data.decode("latin-1")
 
 
-def readable(data: bytes) -> str | None:
-    """``data`` as text if it is text: valid UTF-8 without control characters."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines (start, end) of base64 that is wrapped: equally long ones and a shorter last one.
+
+    The first line can be shorter, as other text may stand before it, or not
+    belong to the others; such lines are given with and without it.
+    """
+    for m in WRAPPED.finditer(text) if "\n" in text else ():
+        lines = [line.span() for line in BASE64_LINE.finditer(text, m.start(), m.end())]
+        size = [b - a for a, b in lines]
+        at = 0
+        while at < len(lines):
+            end = at + 1
+            while end < len(lines) and size[end] == size[at]:
+                end += 1
+            if end < len(lines) and size[end] < size[at]:
+                end += 1
+            if end - at > 1:
+                yield lines[at:end]
+            if at and size[at - 1] < size[at]:
+                yield lines[at - 1 : end]
+            at = end
+
+
+def from_base64(layer: Layer, runs: list[tuple[int, int]]) -> Iterator[Layer]:
+    """What the base64 in the parts ``runs`` of ``layer`` holds, taken together."""
+    coded = "".join(layer.text[a:b] for a, b in runs).replace("-", "+").replace("_", "/")
+    coded = coded[: len(coded) - (len(coded) % 4 == 1)]
+    data = base64.b64decode(coded + "=" * (-len(coded) % 4))
+    begin, finish = layer.first[runs[0][0]], layer.last[runs[-1][1] - 1]
+    whole = lambda text: Layer(text, np.broadcast_to(begin, len(text)), np.broadcast_to(finish, len(text)))
+    unpacked = False
+    for text in unfolded(data):
+        unpacked = True
+        yield whole(text)
+    if unpacked:
+        return
+    decoded = as_text(data)
+    if len(decoded) == len(data):  # three bytes from every four characters
+        place = np.concatenate([np.arange(a, b) for a, b in runs])
+        at = np.arange(len(data))
+        yield Layer(decoded, layer.first[place[at * 4 // 3]], layer.last[place[np.minimum((at + 1) * 4 // 3, len(coded) - 1)]])
+    else:
+        yield whole(decoded)
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -111,22 +184,9 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
         if parts:
             yield layer.replaced(parts)
     for m in BASE64.finditer(text):
-        coded = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(coded + "=" * (-len(coded) % 4))
-        except (binascii.Error, ValueError):
-            continue
-        packed = unfolded(data)
-        decoded = readable(data if packed is None else packed)
-        if decoded is None:
-            continue
-        if packed is None and len(decoded) == len(data):  # three bytes from every four characters
-            at = np.arange(len(data))
-            begin = m.start() + at * 4 // 3
-            finish = m.start() + np.minimum((at + 1) * 4 // 3, len(coded) - 1)
-            yield Layer(decoded, layer.first[begin], layer.last[finish])
-        else:
-            yield Layer(decoded, np.full(len(decoded), layer.first[m.start()]), np.full(len(decoded), layer.last[m.end() - 1]))
+        yield from from_base64(layer, [(m.start(), m.start() + len(m[0].rstrip("=")))])
+    for runs in wrapped_runs(text):
+        yield from from_base64(layer, runs)
 
 
 def hidden_spans(text: str) -> set[Span]:

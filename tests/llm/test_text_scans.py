@@ -28,6 +28,23 @@ def test_secrets_show_through_nested_layers():
         assert "abcdefgh12345678" not in secrets.redacted(text) and secrets.redacted(text).endswith(" after")
 
 
+def test_secrets_show_in_wrapped_odd_and_long_layers(monkeypatch):
+    secret = 'token = "abcdefgh12345678"'
+    filler = " ".join(str(i * 7919) for i in range(400))
+    coded = lambda data: base64.b64encode(data).decode()
+    wrapped = base64.encodebytes((filler[:40] + secret + filler[:90]).encode()).decode()
+    members = gzip.compress(filler.encode()) + gzip.compress(secret.encode())
+    odd = [coded(f"{c}{secret}".encode()) for c in ("\u00a0", "\u200d", "\ufeff", "\0")] + [coded(b"\xff" + secret.encode())]
+    for text in (wrapped, base64.encodebytes(gzip.compress((filler + secret).encode())).decode(), coded(members), *odd):
+        assert "[secret]" in secrets.redacted(f"-----BEGIN CERTIFICATE-----\n{text}\n-----END"), text
+        places = secrets.hidden_spans(f"before\n{text}\nafter")
+        assert any(text[a - 7 : b - 7].strip() for a, _, b in places)
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 100)
+    monkeypatch.setattr(secrets, "STEP", 90)
+    assert secrets.hidden_spans(coded(gzip.compress(("é" * 2001 + secret + "é" * 999).encode())))
+
+
 def test_plain_secrets_follow_their_forms():
     text = "PassWd: short1 api-key=abcdefgh1 AKIA" + "B" * 12 + " " + "0a" * 16 + " " + "f" * 31 + " ſecret=abcdefgh"
     assert [text[a:b] for a, _, b in secrets.plain_spans(text)] == ["AKIA" + "B" * 12, "0a" * 16]

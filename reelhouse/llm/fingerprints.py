@@ -8,8 +8,8 @@ or subtracting its vector.  A vector has two parts:
 * two sums of halves of a hash of the whole paragraph, modulo 2**32, which
   tell equal from unequal documents, and
 * counters over the paragraph's words of four letters or more: how many there
-  are, modulo 2**16, and for each bit of a 64-bit hash how many words have it
-  set, modulo 2**15.  Twice a counter less the number of words is a random
+  are, and for each bit of a 64-bit hash how many words have it set, in 32 bits,
+  which no text is long enough to fill.  Twice a counter less the number of words is a random
   projection of the words; two documents' projections correlate as their
   words do, which gives a likeness from the fingerprints alone.
 
@@ -33,16 +33,17 @@ LOWEST_BITS = 0x0001_0001_0001_0001
 BLOCK_BITS = 14
 COUNTERS = [f"sum(shiftrightunsigned(hash, {bit}) & {LOWEST_BITS}L)" for bit in range(16)]
 
-# The blocks of one side added up: the number of words, then the counters, 15 bits each.
+# The blocks of one side added up: the number of words, then the counters, two in a number with 32 bits each.
 SIDE_SUMS = f"""aggregate(
-    filter(blocks, b -> b.side = {{side}}), array_repeat(0L, 17),
-    (total, b) -> zip_with(total, b.sums, (x, y) -> (x + y) & {0x7FFF_7FFF_7FFF_7FFF}L),
-    total -> total)"""
+    filter(blocks, b -> b.side = {{side}}), array_repeat(0L, 33),
+    (total, b) -> zip_with(total, concat(
+        slice(b.sums, 1, 1), flatten(transform(array(0, 16), shift -> transform(slice(b.sums, 2, 16), c -> shiftrightunsigned(c, shift) & {0xFFFF_0000_FFFF}L)))
+    ), (x, y) -> x + y))"""
 
-# Twice each counter less the number of words, as the number nearest to 0 modulo 2**16.
+# Twice each counter less the number of words.
 PROJECTION = """transform(
-    flatten(transform(array(0, 16, 32, 48), shift -> transform(slice({sums}, 2, 16), c -> shiftrightunsigned(c, shift) & 32767L))),
-    c -> cast(pmod(2 * c - {sums}[0] + 32768, 65536) - 32768 AS double))"""
+    flatten(transform(array(0, 32), shift -> transform(slice({sums}, 2, 32), c -> shiftrightunsigned(c, shift) & 4294967295L))),
+    c -> cast(2 * c - {sums}[0] AS double))"""
 
 DOT = "aggregate(zip_with({x}, {y}, (a, b) -> a * b), 0D, (total, z) -> total + z)"
 

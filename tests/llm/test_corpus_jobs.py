@@ -86,6 +86,12 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert found[1]["near_edited"] > 0.3 > found[1]["near_next"]
 
 
+def test_fingerprints_of_very_long_texts_stay_alike(spark):
+    rows = [(1, " ".join(f"word{i}" for i in range(40_000)), ""), (2, "ab " * 200_000, ""), (3, "same " * 80_000, ""), (4, "ab " * 200_000, "")]
+    found = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[1]["near_edited"] > 0.5 and found[3]["near_edited"] > 0.99
+
+
 def test_boundaries_need_the_least_padding():
     lengths, counts = [1, 3, 4, 9, 10, 20], [5, 1, 7, 2, 2, 1]
     padding = lambda bounds: sum(c * (min(b for b in bounds if b >= n) - n) for n, c in zip(lengths, counts, strict=True))

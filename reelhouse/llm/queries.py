@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,15 @@ from reelhouse.llm import (
     fingerprints,
     languages,
     length_buckets,
+    lexical_search,
     licences,
     main_text,
+    manifest,
     near_duplicates,
     personal_data,
     repeated_bytes,
     secrets,
+    vector_search,
 )
 
 
@@ -90,3 +95,31 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents hold."""
     return benchmark_leaks.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash tree over all documents, and whether each row's proof still holds after some texts were tampered with.
+
+    The texts of about a third of the documents, chosen by a checksum of their
+    ids, have their capital letters changed.  Their proofs lead to another
+    root, unless the text had no capital letter.
+    """
+    docs = table(spark, data_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    given = manifest.row_digest(*[changed if name == "text" else F.col(name) for name in manifest.FIELDS])
+    rows = manifest.with_proofs(docs, carried={"given": given})
+    folded_root = manifest.folded(F.col("given"), F.col("steps"))
+    return rows.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("steps")).alias("proof_sha256"), folded_root.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner products for every fiftieth one."""
+    return vector_search.highest_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share the weightiest words with each benchmark item."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

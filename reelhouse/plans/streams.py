@@ -39,6 +39,12 @@ def streaming_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.ingest_ratings(_events(spark, data_dir), table, checkpoint)
 
 
+def streaming_rating_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating event stored once, however often it is delivered."""
+    table, checkpoint = _folders(spark, "stream-distinct")
+    return sr.ingest_distinct_ratings(_events(spark, data_dir), table, checkpoint)
+
+
 def streaming_film_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-film rating totals kept up to date by the stream."""
     table, checkpoint = _folders(spark, "stream-film-totals")

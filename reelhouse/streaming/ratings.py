@@ -68,6 +68,45 @@ def ingest_ratings(events: DataFrame, table_path: str, checkpoint: str) -> DataF
     return events.sparkSession.read.parquet(table_path)
 
 
+# --- ingest without repeats ------------------------------------------------------
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_distinct_ingest(
+    events: DataFrame, table_path: str, checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append each distinct event once to Parquet at ``table_path``, however late it is delivered again.
+
+    Every event seen is remembered in the state store, as a repeat may come at
+    any time.  The state grows with the table; it is dealt over the shuffle
+    partitions and kept on the executors' disks, not in their memory.
+    """
+    conf = events.sparkSession.conf
+    earlier = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)  # a query keeps the setting it was started with
+    try:
+        return (
+            events.dropDuplicates(schemas.RATINGS.fieldNames())
+            .writeStream.format("parquet")
+            .option("path", table_path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(**(trigger or AVAILABLE_NOW))
+            .start()
+        )
+    finally:
+        conf.set(STATE_STORE, earlier)
+
+
+def ingest_distinct_ratings(events: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+    """Run the ingest over everything that has arrived; the distinct events stored so far."""
+    _finish(start_distinct_ingest(events, table_path, checkpoint))
+    return events.sparkSession.read.schema(schemas.RATINGS).parquet(table_path)
+
+
 # --- per-film totals ----------------------------------------------------------
 
 FILM_TOTALS = T.StructType([

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.numbering import consecutive_ids
 from reelhouse.schemas import GENRE_DELIMITER, NO_GENRES
 
 
@@ -37,10 +36,13 @@ def genre_links(tokens: DataFrame) -> DataFrame:
 
 
 def genre_dimension(tokens: DataFrame) -> DataFrame:
-    """Every distinct genre name, numbered 1..n in binary (code-point) order."""
+    """Every distinct genre name, numbered 1..n in binary (code-point) order.
+
+    Tokens are reduced to the distinct names before these are ordered in one
+    task; a catalogue has some dozens of them, however many films it lists.
+    """
     names = tokens.select("genre_name").distinct()
-    numbered = consecutive_ids(names, [F.col("genre_name").asc()], "genre_id")
-    return numbered.select(F.col("genre_id").cast("int").alias("genre_id"), "genre_name")
+    return names.select(F.row_number().over(Window.orderBy("genre_name")).alias("genre_id"), "genre_name")
 
 
 def movie_genres_bridge(tokens: DataFrame, genres: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from reelhouse.operators.numbering import consecutive_ids
 from reelhouse.operators.skew import join_hot
 
 RATING_KEY = ["userId", "movieId", "rating", "timestamp"]
+FEW_FILMS = 500_000  # up to so many film ids are sent to every task
 
 
 def conform_ratings(ratings: DataFrame) -> DataFrame:
@@ -110,6 +111,7 @@ def validate_ratings(
     steps), null_timestamp, unknown_movie (no catalogue line has the id).
     """
     known = catalogue.select("movieId").distinct().withColumn("_known", F.lit(True))
+    few = known.limit(FEW_FILMS + 1).count() <= FEW_FILMS
     rating = F.col("rating")
     steps = (rating - F.lit(minimum)) / F.lit(step)
     off_scale = (rating < minimum) | (rating > maximum) | (steps != F.floor(steps)) | F.isnan(rating)
@@ -119,7 +121,11 @@ def validate_ratings(
         .when(F.col("timestamp").isNull(), "null_timestamp")
         .when(F.col("_known").isNull(), "unknown_movie")
     )
-    return join_hot(ratings, known, "movieId", ["userId", "timestamp"], "left").select(*RATING_KEY, reason.alias("reason"))
+    checked = (
+        ratings.join(F.broadcast(known), "movieId", "left") if few
+        else join_hot(ratings, known, "movieId", ["userId", "timestamp"], "left")
+    )
+    return checked.select(*RATING_KEY, reason.alias("reason"))
 
 
 def assign_rating_ids(ratings: DataFrame) -> DataFrame:

@@ -3,26 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.plans.enrichment import API_KEY_CONF, live_provider
 from reelhouse.plans.loader import full_refresh
 from reelhouse.session import work_area
-from reelhouse.sources import csv
+from reelhouse.sources import csv, storage
+from reelhouse.sources.commit_log import read_if_stored
 from reelhouse.sources.lookup_log import LookupLog
 from reelhouse.sources.tables import read_parquet
 from reelhouse.sources.warehouse import Warehouse
 
 
-def _stored(spark: SparkSession, path: str, schema, read_csv) -> DataFrame:
-    """A Parquet table, or CSV files parsed once into one; malformed lines go to a quarantine beside it."""
+REJECTED = T.StructType([T.StructField(c, T.StringType()) for c in ("source", "reason", "line", "file")])
+
+
+def rejected_lines(spark: SparkSession, warehouse_path: str) -> DataFrame:
+    """Every CSV line that loads into this warehouse have refused, with its source, reason, text and file."""
+    return read_if_stored(spark, f"{warehouse_path.rstrip('/')}/_rejected", REJECTED)
+
+
+def _parsed(spark: SparkSession, source: str, path: str, schema: T.StructType, read_csv, folder: str, warehouse_path: str) -> DataFrame:
+    """A Parquet table, or CSV files parsed once into ``folder``; refused lines are added to the warehouse's."""
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, schema)
-    folder = work_area(spark, "parsed-files")
-    read = read_csv(spark, path)
-    read.rows.write.mode("errorifexists").parquet(f"{folder}/rows")
-    read.quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return spark.read.schema(schema).parquet(f"{folder}/rows")
+    read = csv.store_checked(read_csv(spark, path), f"{folder}/{source}")
+    refused = read.quarantine.select(F.lit(source).alias("source"), "reason", F.col("raw_text").alias("line"), "file")
+    refused.write.mode("append").parquet(f"{warehouse_path.rstrip('/')}/_rejected")
+    return read.rows
 
 
 def load_from_files(
@@ -34,6 +44,7 @@ def load_from_files(
     provider=None,
     budget: int = schemas.DEFAULT_BUDGET,
     earlier_log: str | None = None,
+    keep: int = 2,
 ) -> DataFrame:
     """Look up the next pending films and rebuild the four tables; the films table.
 
@@ -44,12 +55,19 @@ def load_from_files(
     Parquet lookup log to start from; pass it every time.  Without a
     ``provider`` the live one is asked, which needs an API key in the
     session; if there is none, nothing is sent, logged or loaded.
+
+    CSV lines that do not parse are left out and kept in ``rejected_lines``.
+    Of the loads that this process has made, the newest ``keep`` stay.
     """
     if provider is None:
         if not spark.conf.get(API_KEY_CONF, ""):
             raise ValueError(f"set {API_KEY_CONF} to the metadata provider's API key, or pass a provider")
         provider = live_provider(spark)
-    catalogue = _stored(spark, catalogue_path, schemas.CATALOGUE, csv.read_catalogue_csv)
-    ratings = _stored(spark, ratings_path, schemas.RATINGS, csv.read_ratings_csv)
-    log = LookupLog(spark, log_path, seed=earlier_log)
-    return full_refresh(catalogue, ratings, log, provider, Warehouse(spark, warehouse_path), budget)
+    folder = storage.new_folder(work_area(spark, "daily-load"), "parsed")
+    catalogue = _parsed(spark, "catalogue", catalogue_path, schemas.CATALOGUE, csv.read_catalogue_csv, folder, warehouse_path)
+    ratings = _parsed(spark, "ratings", ratings_path, schemas.RATINGS, csv.read_ratings_csv, folder, warehouse_path)
+    warehouse = Warehouse(spark, warehouse_path)
+    films = full_refresh(catalogue, ratings, LookupLog(spark, log_path, seed=earlier_log), provider, warehouse, budget)
+    storage.remove(spark, folder)
+    warehouse.free_loads(keep)
+    return films

@@ -22,7 +22,7 @@ def ingest_catalogue_csv(spark: SparkSession, csv_path: str, quarantine_path: st
 
 def ingest_ratings_csv(spark: SparkSession, csv_path: str, quarantine_path: str) -> DataFrame:
     """Typed rating events, unfiltered; lines that do not parse are written to ``quarantine_path``."""
-    read = csv.read_ratings_csv(spark, csv_path)
+    read = csv.store_checked(csv.read_ratings_csv(spark, csv_path), work_area(spark, "parsed-ratings"))
     read.quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return read.rows
 

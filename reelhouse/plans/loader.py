@@ -1,85 +1,40 @@
 """The full-refresh load: one enrichment run, then the four warehouse tables rebuilt whole.
 
-A load journal under the warehouse root records each load's run id and its
-progress.  A load that stopped part-way is finished by the next call with the
-same inputs and budget: if its log append completed, no lookup is made again;
-otherwise the same batch is asked and appended once.  Every table is then
-replaced whole, so nothing of the stopped attempt survives.
+The warehouse's journal holds each load's run id from its start.  A load that
+stopped part-way is finished by the next call with the same inputs and budget:
+if its log append completed, no lookup is made again; otherwise the same batch
+is asked and appended once.  All tables are then written anew and change
+together, so nothing of the stopped attempt is ever read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.operators import films, genres
 from reelhouse.operators import ratings as rt
 from reelhouse.plans.enrichment import next_run, run_enrichment
-from reelhouse.sources.commit_log import read_if_stored
 from reelhouse.sources.lookup_log import LookupLog
 from reelhouse.sources.warehouse import LOAD_ORDER, Warehouse
 
-JOURNAL_SCHEMA = T.StructType([
-    T.StructField("load_seq", T.LongType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("budget", T.LongType()),
-    T.StructField("step", T.StringType()),
-])
+def build_tables(catalogue: DataFrame, ratings: DataFrame, cache: DataFrame) -> dict[str, Callable]:
+    """The four warehouse tables from the catalogue, the ratings and the lookup log, as ``Warehouse.load`` takes them.
 
-
-@dataclass
-class OpenLoad:
-    load_seq: int
-    run_id: int
-    budget: int
-    steps: set[str]
-
-
-class LoadJournal:
-    """Append-only record of loads and the steps each one completed."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def record(self, load_seq: int, run_id: int, budget: int, step: str) -> None:
-        row = [(load_seq, run_id, budget, step)]
-        self.spark.createDataFrame(row, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-
-    def open_load(self) -> tuple[OpenLoad | None, int]:
-        """The latest load that has not finished, if any, and the next load number."""
-        loads = read_if_stored(self.spark, self.path, JOURNAL_SCHEMA).groupBy("load_seq").agg(
-            F.max("run_id").alias("run_id"), F.max("budget").alias("budget"), F.collect_set("step").alias("steps")
-        )
-        last = loads.orderBy(F.desc("load_seq")).first()
-        if last is None:
-            return None, 1
-        if "done" in last["steps"]:
-            return None, last["load_seq"] + 1
-        return OpenLoad(last["load_seq"], last["run_id"], last["budget"], set(last["steps"])), last["load_seq"] + 1
-
-
-def build_tables(catalogue: DataFrame, ratings: DataFrame, cache: DataFrame,
-                 stored_genres: Callable[[], DataFrame] | None = None) -> dict[str, Callable[[], DataFrame]]:
-    """The four warehouse tables from the catalogue, the ratings and the lookup log, built on demand.
-
-    With ``stored_genres``, the bridge maps tokens to ids through the genres
-    table as stored, so the two tables agree by construction and the genre
-    numbering is not computed twice.
+    The bridge maps tokens to ids through the genres table as written, so the
+    two agree by construction and genres are numbered once.
     """
     tokens = genres.explode_genres(catalogue)
-    dim = stored_genres or (lambda: genres.genre_dimension(tokens))
-    return {
-        "genres": lambda: genres.genre_dimension(tokens),
-        "movies": lambda: films.enriched_movies(catalogue, films.first_success_per_film(cache)),
-        "movie_genres": lambda: genres.movie_genres_bridge(tokens, dim()),
-        "ratings": lambda: rt.conform_ratings(ratings),
+    built = {
+        "genres": lambda written: genres.genre_dimension(tokens),
+        "movies": lambda written: films.enriched_movies(catalogue, films.first_success_per_film(cache)),
+        "movie_genres": lambda written: genres.movie_genres_bridge(tokens, written("genres")),
+        "ratings": lambda written: rt.conform_ratings(ratings),
     }
+    return {name: built[name] for name in LOAD_ORDER}
 
 
 def full_refresh(
@@ -89,37 +44,27 @@ def full_refresh(
     provider,
     warehouse: Warehouse,
     budget: int = schemas.DEFAULT_BUDGET,
-    on_table_loaded: Callable[[str], None] | None = None,
+    on_progress: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Run (or finish) one load and return the films table.
 
-    ``on_table_loaded`` is called with ``"lookup_log"`` once this load's run
-    is in the lookup log, then with each table name right after that table
-    has been replaced, for progress reporting.
+    ``on_progress`` is called with ``"lookup_log"`` once this load's run is in
+    the lookup log, then with each table name once that table is written.
     """
-    spark = warehouse.spark
-    journal = LoadJournal(spark, f"{warehouse.root}/_loads")
-    pending_load, next_seq = journal.open_load()
-    if pending_load is not None:
-        seq, run_id, budget = pending_load.load_seq, pending_load.run_id, pending_load.budget
-        if "appended" not in pending_load.steps and not log.has_run(run_id):
+    started = warehouse.open_load()
+    if started is not None:
+        load_no, run_id, budget = started["load_no"], started["run_id"], started["budget"]
+        if not log.has_run(run_id):
             run_enrichment(catalogue, log, provider, budget, run_id=run_id)
     else:
         position = next_run(log.read())
-        seq, run_id = next_seq, position[0]
-        journal.record(seq, run_id, budget, "started")
+        load_no, run_id = warehouse.next_load(), position[0]
+        warehouse.record(load_no, "started", run_id, budget)
         run_enrichment(catalogue, log, provider, budget, run_id=run_id, position=position)
-    journal.record(seq, run_id, budget, "appended")
-    if on_table_loaded is not None:
-        on_table_loaded("lookup_log")
-
-    tables = build_tables(catalogue, ratings, log.read(), stored_genres=lambda: warehouse.table("genres"))
+    if on_progress is not None:
+        on_progress("lookup_log")
     warehouse.ensure_tables()
-    for name in LOAD_ORDER:
-        warehouse.replace(name, tables[name]())
-        if on_table_loaded is not None:
-            on_table_loaded(name)
-    journal.record(seq, run_id, budget, "done")
+    warehouse.load(build_tables(catalogue, ratings, log.read()), load_no, on_progress)
     return warehouse.table("movies")
 
 

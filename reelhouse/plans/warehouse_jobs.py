@@ -103,6 +103,22 @@ def incremental_movies_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCREMENTAL_MOVIES_MERGE_SQL = ENRICHED_MOVIES_SQL
 
+
+
+def warehouse_version_retention(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET,
+                                loads: int = 4, keep: int = 2) -> DataFrame:
+    """Some loads in a row, of which the newest stay readable: the row counts of each kept load's tables."""
+    src = inputs(spark, data_dir)
+    log, warehouse = new_load(spark, src, "retention")
+    for _ in range(loads):
+        full_refresh(src.catalogue(), src.ratings(), log, ResponseTable(src.responses()), warehouse, budget)
+        warehouse.free_loads(keep)
+    return union_all([
+        warehouse.row_counts(n).select(F.lit(n).alias("load_no"), "table_name", F.col("row_count").cast("long").alias("row_count"))
+        for n in sorted(warehouse.kept_loads())
+    ])
+
+
 REPORT_COLUMNS = ["report", "rank", "label", "average_rating", "n_main", "n_ratings"]
 
 
@@ -151,21 +167,21 @@ class LoadStopped(RuntimeError):
 
 
 def stop_after(tables: int):
-    """A progress hook that stops the load once ``tables`` tables have been replaced (0: after the lookup run)."""
+    """A progress hook that stops the load once ``tables`` tables are written (0: after the lookup run)."""
     done = []
 
     def hook(name: str) -> None:
         if name != "lookup_log":
             done.append(name)
         if len(done) >= tables:
-            raise LoadStopped(f"stopped after replacing {', '.join(done) or 'no table'}")
+            raise LoadStopped(f"stopped after writing {', '.join(done) or 'no table'}")
 
     return hook
 
 
 def interrupted_load_recovery(spark: SparkSession, data_dir: str, budget: int = schemas.DEFAULT_BUDGET,
                               stop_after_tables: int = 2) -> DataFrame:
-    """A full refresh stopped after some tables are replaced, then finished by a rerun; row counts.
+    """A full refresh stopped after some tables are written, then finished by a rerun; row counts.
 
     The rerun finds the unfinished load in the load journal, reuses its run
     (the lookup log already holds that run's rows, so nothing is asked
@@ -176,7 +192,7 @@ def interrupted_load_recovery(spark: SparkSession, data_dir: str, budget: int =
     provider = ResponseTable(src.responses())
     try:
         full_refresh(src.catalogue(), src.ratings(), log, provider, warehouse, budget,
-                     on_table_loaded=stop_after(stop_after_tables))
+                     on_progress=stop_after(stop_after_tables))
     except LoadStopped:
         pass
     full_refresh(src.catalogue(), src.ratings(), log, provider, warehouse, budget)

@@ -8,6 +8,7 @@ columns stand in different orders land in the right fields together.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas
+from reelhouse.session import ensure_checkpoint_dir
+from reelhouse.sources.quarantine import split_write
 from reelhouse.sources.tables import conform
 
 CORRUPT = "_corrupt_record"
@@ -46,25 +49,47 @@ WRITE_OPTIONS = {
 
 @dataclass
 class CsvRead:
-    """Typed rows of a CSV read, and the lines that did not parse with their raw text."""
+    """All lines of a CSV read: typed columns, and for a refused line its ``reason``, ``raw_text`` and ``file``."""
 
-    rows: DataFrame
-    quarantine: DataFrame
+    checked: DataFrame
+    schema: T.StructType
 
+    @property
+    def rows(self) -> DataFrame:
+        """The good lines."""
+        return conform(self.checked.where("reason IS NULL"), self.schema)
 
-def files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """The column names of each header among the CSV files under ``path``, and the files that have it.
+    @property
+    def quarantine(self) -> DataFrame:
+        """The refused lines with their text as it stands in the file."""
+        order = [c for c in self.checked.columns if c == "src_order"]
+        return self.checked.where("reason IS NOT NULL").select("raw_text", "reason", "file", *order)
 
-    Reads the lines of the files once, without parsing them.
-    """
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    heads = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("head"))
-    # One row for each distinct header, with file names only.
-    groups = heads.groupBy("head").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
-    return [(next(csv.reader([g["head"].removeprefix("\ufeff")]), []), g["files"]) for g in groups]
+
+HEADER_READERS = 32  # files whose first lines are read at a time
+
+
+def _first_line(spark: SparkSession, file: str) -> tuple[str, str]:
+    """A file's path and its first line; only the beginning of the file is read."""
+    jvm = spark._jvm
+    path, conf = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), spark._jsc.hadoopConfiguration()
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return path.toString(), jvm.java.io.BufferedReader(text).readLine() or ""
+    finally:
+        stream.close()
+
+
+def files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The column names of each header among the CSV files under ``path``, and the files that have it."""
+    files = sorted(spark.read.text(path).inputFiles())
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        for file, head in readers.map(lambda f: _first_line(spark, f), files):
+            groups.setdefault(head.removeprefix("\ufeff"), []).append(file)
+    return [(next(csv.reader([head]), []), files) for head, files in groups.items()]
 
 
 def _read_by_header(spark: SparkSession, path: str, types: T.StructType, multiline: bool) -> DataFrame:
@@ -101,44 +126,48 @@ def with_file_order(df: DataFrame, column: str = "src_order") -> DataFrame:
     splits = splits.withColumn("_split", F.row_number().over(Window.orderBy("_file", "_block")) - 1)
     ordered = df.join(splits, ["_file", "_block"])
     order = F.shiftleft(F.col("_split").cast("long"), 40) + (F.col("_pos") - F.col("_base"))
-    return ordered.withColumn(column, order).drop("_file", "_block", "_pos", "_base", "_split")
+    return ordered.withColumn(column, order).drop("_block", "_pos", "_base", "_split")
 
 
-def _raw_text(df: DataFrame, columns: list[str]) -> Column:
-    rebuilt = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
-    return F.coalesce(F.col(CORRUPT), rebuilt)
+def _checked(typed: DataFrame, fields: list[str], ids: list[str]) -> DataFrame:
+    """``typed`` with the reason for refusing a line: ``bad_id`` or ``bad_value``, null if it is good."""
+    no_id = reduce(Column.__or__, [F.col(c).isNull() for c in ids])
+    reason = F.when(no_id, "bad_id").when(F.col(CORRUPT).isNotNull(), "bad_value")
+    rebuilt = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields])
+    text = F.when(reason.isNotNull(), F.coalesce(F.col(CORRUPT), rebuilt))
+    return typed.withColumns({"reason": reason, "raw_text": text}).withColumnRenamed("_file", "file").drop(CORRUPT, "_block", "_pos")
 
 
 def read_catalogue_csv(spark: SparkSession, path: str, multiline: bool = True) -> CsvRead:
     """Catalogue lines from headed CSV (movieId, title, genres) in file order.
 
     Quoted commas, doubled quotes and embedded newlines stay intact; empty
-    fields are null.  Lines whose movieId is not an integer go to quarantine.
+    fields are null.  Lines whose movieId is not an integer are refused.
     ``multiline`` makes each file one split; turn it off for a very large
-    catalogue whose titles hold no line breaks.
+    catalogue whose titles hold no line breaks.  The files are read once, into
+    a checkpoint, as finding the order of the lines takes a second look.
     """
-    typed = with_file_order(_read_by_header(spark, path, CATALOGUE_FIELDS, multiline))
-    bad = F.col(CORRUPT).isNotNull() | F.col("movieId").isNull()
-    rows = conform(typed.filter(~bad), schemas.CATALOGUE)
-    quarantine = typed.filter(bad).select(
-        _raw_text(typed, ["movieId", "title", "genres"]).alias("raw_text"), "src_order"
-    )
-    return CsvRead(rows, quarantine)
+    ensure_checkpoint_dir(spark)
+    typed = with_file_order(_read_by_header(spark, path, CATALOGUE_FIELDS, multiline).checkpoint())
+    return CsvRead(_checked(typed, ["movieId", "title", "genres"], ["movieId"]), schemas.CATALOGUE)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> CsvRead:
     """Rating events from headed CSV files (userId, movieId, rating, timestamp), unfiltered.
 
     Files stay splittable.  Lines whose ids are not integers, or whose
-    non-empty rating or timestamp does not parse, go to quarantine.
+    non-empty rating or timestamp does not parse, are refused.
     """
     typed = _read_by_header(spark, path, schemas.RATINGS, multiline=False)
-    bad = F.col(CORRUPT).isNotNull() | F.col("userId").isNull() | F.col("movieId").isNull()
-    rows = conform(typed.filter(~bad), schemas.RATINGS)
-    quarantine = typed.filter(bad).select(
-        _raw_text(typed, ["userId", "movieId", "rating", "timestamp"]).alias("raw_text")
-    )
-    return CsvRead(rows, quarantine)
+    return CsvRead(_checked(typed, schemas.RATINGS.fieldNames(), ["userId", "movieId"]), schemas.RATINGS)
+
+
+def store_checked(read: CsvRead, folder: str) -> CsvRead:
+    """The same lines written under ``folder`` in one pass over the files, and read from there."""
+    spark = read.checked.sparkSession
+    split_write(read.checked, F.col("reason").isNull(), folder)
+    stored = spark.read.schema(T.StructType([*read.checked.schema.fields, T.StructField("table", T.StringType())])).parquet(folder)
+    return CsvRead(stored, read.schema)
 
 
 def _null_tokens(c: Column, tokens: list[str]) -> Column:

@@ -11,7 +11,7 @@ from reelhouse import schemas
 from reelhouse.operators.numbering import consecutive_ids
 from reelhouse.operators.ratings import assign_rating_ids, film_rating_distribution
 from reelhouse.plans import streams, warehouse_jobs
-from reelhouse.plans.daily_load import load_from_files
+from reelhouse.plans.daily_load import load_from_files, rejected_lines
 from reelhouse.plans.enrichment import ResponseTable
 from reelhouse.sources import csv
 from reelhouse.sources.lookup_log import LookupLog
@@ -54,6 +54,9 @@ def test_calls_with_the_same_paths_go_on_with_the_next_films(spark, tmp_path):
     call = lambda: sorted(r["movie_id"] for r in load_from_files(
         spark, f"{tmp_path}/films", f"{tmp_path}/user_ratings.parquet", f"{tmp_path}/log", f"{tmp_path}/house", provider, budget=2).collect())
     assert [call(), call(), call()] == [[1, 2], [1, 2, 3], [1, 2, 3]]
+    refused = rejected_lines(spark, f"{tmp_path}/house").collect()  # once for each call
+    assert [tuple(r)[:3] for r in refused] == [("catalogue", "bad_id", "Drama,x,Film 4 (2001)")] * 3 and refused[0]["file"].endswith("films/b.csv")
+    assert len(list((tmp_path / "house").glob("load-*"))) == 2
     assert LookupLog(spark, f"{tmp_path}/log").read().count() == 3
 
 

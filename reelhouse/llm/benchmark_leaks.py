@@ -7,11 +7,14 @@ step again, so a small edit distance becomes a small Hamming distance between
 the walks.  Locality-sensitive hashing samples a few steps of the walk,
 several times over; windows that agree in all steps of a sample are
 candidates.  The exact edit distance between the item and the text around
-the window then decides.
+the window then decides.  Items are searched in groups of like length, each
+with a walk that fits its items; very short items are compared with every
+place of the texts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -25,10 +28,11 @@ from reelhouse.llm.batches import mixed, slices
 from reelhouse.llm.shingles import WORD_BYTES
 
 STEPS = 64  # of a walk, which covers about half as many characters
-SAMPLES = 12
+SAMPLES = 20
 SAMPLE_STEPS = 16
-EVERY = 2  # texts have a window at every second word, items at every word
+SHORT = 16  # items of fewer bytes have too few steps for a walk to tell them apart
 FILTER_BITS = 22
+PIECE = 4  # bytes; with more than a fifth edited, no piece need be left
 
 _random = np.random.default_rng(7)
 MOVES = _random.integers(0, 2, (STEPS, 256), np.uint8).astype(np.int32)
@@ -75,7 +79,7 @@ def word_starts(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Walks of a block of benchmark items: sorted keys with the item and offset of each window."""
+    """Walks of benchmark items of like length: sorted keys with the item and offset of each window."""
 
     ids: list[int]
     texts: list[bytes]
@@ -86,17 +90,7 @@ class Items:
     known: np.ndarray
 
 
-def prepared(rows: list[tuple[int, str]]) -> Items | None:
-    """The items that have any word; None if there is none."""
-    ids, texts = [], []
-    for item_id, text in rows:
-        data, _ = plain_bytes([text])
-        if plain := data.tobytes().strip():
-            ids.append(item_id)
-            texts.append(plain)
-    if not ids:
-        return None
-    steps = min(STEPS, *map(len, texts))
+def walked(ids: list[int], texts: list[bytes], steps: int) -> Items:
     found = []
     for i, text in enumerate(texts):
         data = np.frombuffer(b" " + text, np.uint8)
@@ -111,6 +105,18 @@ def prepared(rows: list[tuple[int, str]]) -> Items | None:
     return Items(ids, texts, steps, keys[order], item[order], offset[order], known)
 
 
+def prepared(rows: list[tuple[int, str]]) -> tuple[list[Items], list[tuple[int, bytes]]]:
+    """The items that have any word: walks for each group of like length, and the short ones as they are."""
+    groups: dict[int, list[tuple[int, bytes]]] = {}
+    for item_id, text in rows:
+        data, _ = plain_bytes([text])
+        if plain := data.tobytes().strip():
+            steps = min(STEPS, 1 << (len(plain).bit_length() - 1))
+            groups.setdefault(steps if len(plain) >= SHORT else 0, []).append((item_id, plain))
+    short = groups.pop(0, [])
+    return [walked([i for i, _ in g], [t for _, t in g], steps) for steps, g in sorted(groups.items())], short
+
+
 def nearest_distance(item: bytes, text: bytes) -> int:
     """The least edit distance between ``item`` and any part of ``text``, all rows of a column at once as bits."""
     if item in text:
@@ -132,10 +138,46 @@ def nearest_distance(item: bytes, text: bytes) -> int:
     return least
 
 
-def leaks_in(texts: list[str], items: Items, least: float) -> Iterator[tuple[int, int, int]]:
+def may_hold(part: bytes, item: bytes, allowed: int) -> bool:
+    """Whether ``part`` holds as many pieces of ``item`` as ``allowed`` edits must leave whole.
+
+    An edit touches one of the separate pieces at most, so no part within
+    that distance is turned away.
+    """
+    pieces = [item[i : i + PIECE] for i in range(0, len(item) - PIECE + 1, PIECE)]
+    return sum(p in part for p in pieces) >= len(pieces) - allowed
+
+
+def short_leaks(data: np.ndarray, begins: np.ndarray, item: bytes, least: float) -> Iterator[tuple[int, int]]:
+    """(text number, edit distance) of every text that holds a short item.
+
+    Works through the item letter by letter, for all places of the texts at
+    once: the distance of its first letters to the best part that ends there.
+    """
+    raw, allowed = data.tobytes(), int((1 - least) * len(item) + 1e-9)
+    if allowed:
+        place = np.arange(len(data) + 1, dtype=np.int32)
+        row = np.zeros(len(data) + 1, np.int32)
+        for i, letter in enumerate(item, 1):
+            step = np.minimum(row[1:], row[:-1] - (data == letter)) + 1
+            row = np.minimum.accumulate(np.r_[np.int32(i), step] - place) + place
+        ends = np.flatnonzero(row[1:] <= allowed)
+    else:
+        ends = np.array([m.end() - 1 for m in re.finditer(re.escape(item), raw)], np.int64)
+    for doc in np.unique(np.searchsorted(begins, ends, "right") - 1).tolist():
+        own = ends[np.searchsorted(ends, begins[doc]) : np.searchsorted(ends, begins[doc + 1])]
+        best = len(item)
+        for end in own.tolist():
+            best = min(best, nearest_distance(item, raw[max(begins[doc], end + 1 - len(item) - allowed) : end + 1]))
+            if not best:
+                break
+        if best <= allowed:
+            yield doc, best
+
+
+def leaks_in(data: np.ndarray, begins: np.ndarray, items: Items, least: float) -> Iterator[tuple[int, int, int]]:
     """(text number, item number, edit distance) of every item found in every text."""
-    data, begins = plain_bytes(texts)
-    starts = word_starts(data)[::EVERY]
+    starts = word_starts(data)
     keys = walk_keys(data, starts, items.steps)
     window = np.flatnonzero(items.known[keys >> np.uint64(64 - FILTER_BITS)])
     first = np.searchsorted(items.keys, keys.flat[window], "left")
@@ -152,12 +194,25 @@ def leaks_in(texts: list[str], items: Items, least: float) -> Iterator[tuple[int
         if (doc, i) in found:
             continue
         part = raw[max(begins[doc], place * 16 - slack) : min(begins[doc + 1], place * 16 + len(item) + slack)]
+        if not may_hold(part, item, int((1 - least) * len(item) + 1e-9)):
+            continue
         distance = nearest_distance(item, part)
         if distance <= (1 - least) * len(item):
             found.add((doc, i))
             yield doc, i, distance
 
 
+def all_leaks(texts: list[str], groups: list[Items], short: list[tuple[int, bytes]], least: float) -> Iterator[tuple[int, int, int, float]]:
+    """(text number, item id, edit distance, similarity) of all items in all texts."""
+    data, begins = plain_bytes(texts)
+    for items in groups:
+        for doc, i, distance in leaks_in(data, begins, items, least):
+            yield doc, items.ids[i], distance, 1 - distance / len(items.texts[i])
+    for item_id, item in short:
+        for doc, distance in short_leaks(data, begins, item, least):
+            yield doc, item_id, distance, 1 - distance / len(item)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_id_col: str = "item_id", item_col: str = "text", least: float = 0.8, block: int = 10_000,
@@ -177,16 +232,16 @@ def find_leaks(
     rows = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_id_col).cast("long"), item_col).toLocalIterator()
     result = spark.createDataFrame([], schema)
     while part := [(r[0], r[1]) for r in islice(rows, block)]:
-        if items := prepared(part):
+        if any(items := prepared(part)):
             shared = spark.sparkContext.broadcast(items)
 
             def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-                items = shared.value
+                groups, short = shared.value
                 for batch in batches:
                     texts, ids = batch["text"].tolist(), batch["doc_id"].tolist()
                     found = [
-                        (ids[a + d], items.ids[i], distance, 1 - distance / len(items.texts[i]))
-                        for a, b in slices([len(t) for t in texts]) for d, i, distance in leaks_in(texts[a:b], items, least)
+                        (ids[a + doc], *rest)
+                        for a, b in slices([len(t) for t in texts]) for doc, *rest in all_leaks(texts[a:b], groups, short, least)
                     ]
                     yield pd.DataFrame(found, columns=["doc_id", "item_id", "distance", "similarity"])
 

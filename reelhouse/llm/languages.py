@@ -11,6 +11,7 @@ covers most letters is the text's language.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from reelhouse.llm.batches import slices
 
 UNKNOWN = "und"
 
-# First and last code point of the letters of each script.
+# First and last code point of the letters of scripts that lie in several places or beside others.
 SCRIPTS = [
     ("latin", 0x41, 0x5A), ("latin", 0x61, 0x7A), ("latin", 0xAA, 0xAA), ("latin", 0xB5, 0xB5), ("latin", 0xBA, 0xBA),
     ("latin", 0xC0, 0xD6), ("latin", 0xD8, 0xF6), ("latin", 0xF8, 0x2AF), ("latin", 0x1E00, 0x1EFF),
@@ -34,9 +35,13 @@ SCRIPTS = [
     ("han", 0x4E00, 0x9FFF), ("hangul", 0xAC00, 0xD7A3),
 ]
 SCRIPT_NAMES = ["none", *dict.fromkeys(name for name, _, _ in SCRIPTS)]
-SCRIPT_OF = np.zeros(0x10000, np.int8)
+# Letters and marks of all other scripts count as a script for each 256 code points.
+SCRIPT_OF = np.array(
+    [len(SCRIPT_NAMES) + (i >> 8) if unicodedata.category(chr(i))[0] in "LM" else 0 for i in range(0x10000)], np.int16
+)
 for _name, _first, _last in SCRIPTS:
     SCRIPT_OF[_first : _last + 1] = SCRIPT_NAMES.index(_name)
+N_SCRIPTS = len(SCRIPT_NAMES) + 256
 LOWER = np.array([ord(c) if len(c := chr(i).lower()) == 1 else i for i in range(0x10000)], np.uint32)
 
 BUCKETS = 1 << 16
@@ -74,44 +79,43 @@ def words_of(script: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def train(labelled: DataFrame, text_col: str, lang_col: str, max_rows: int = 20_000, smoothing: float = 0.5) -> Model:
-    """Learn from up to about ``max_rows`` labelled texts, picked by a hash of the text.
+def train(labelled: DataFrame, text_col: str, lang_col: str, max_rows: int = 5_000, smoothing: float = 0.5) -> Model:
+    """Learn from up to about ``max_rows`` labelled texts of each language, picked by a hash of the text.
 
-    Rows with a null text or label are skipped.  With no labelled row left
-    the model knows no language and labels every text ``und``.
+    All texts of a rarer language are used.  Rows with a null text or label
+    are skipped.  With no labelled row left the model knows no language and
+    labels every text ``und``.
     """
-    known = labelled.where(F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = known.select("lang").count()
-    if rows > max_rows:
-        picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / rows)
-        known = known.where(picked)
+    known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    shares = known.groupBy("lang").count().select("lang", (F.lit(1_000_000.0 * max_rows) / F.col("count")).alias("share"))
+    picked = known.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, texts in batch.dropna().groupby("lang")["text"]:
+            for lang, texts in batch.groupby("lang")["text"]:
                 texts = texts.tolist()
-                total = sums.setdefault(lang, np.zeros(BUCKETS + len(SCRIPT_NAMES), np.int64))
+                total = sums.setdefault(lang, np.zeros(BUCKETS + N_SCRIPTS, np.int64))
                 for a, b in slices([len(t) for t in texts]):
                     script, key, _ = letters_of(texts[a:b])
                     total[:BUCKETS] += np.bincount(key[script > 0], minlength=BUCKETS)
-                    total[BUCKETS:] += np.bincount(script, minlength=len(SCRIPT_NAMES))
-        yield pd.DataFrame({"lang": list(sums), "counts": [x.tobytes() for x in sums.values()]}, dtype=object)
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.int64) for x in rows["counts"])
-        return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "counts": [total.tobytes()]}, dtype=object)
-
-    schema = "lang string, counts binary"
-    learned = sorted(known.mapInPandas(count, schema).groupBy("lang").applyInPandas(add, schema).collect())
-    counts = np.array([np.frombuffer(r["counts"], np.int64) for r in learned]).reshape(len(learned), -1)
-    if not len(counts):
-        return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPT_NAMES), 0), bool))
+                    total[BUCKETS:] += np.bincount(script, minlength=N_SCRIPTS)
+        for lang, total in sums.items():
+            met = np.flatnonzero(total)
+            yield pd.DataFrame({"lang": lang, "place": met, "n": total[met]})
+
+    counted = picked.mapInPandas(count, "lang string, place int, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
+    # One row for each language, of at most as many counts as a model has.
+    learned = counted.groupBy("lang").agg(F.collect_list(F.struct("place", "n")).alias("c")).select("lang", "c.place", "c.n")
+    rows = sorted(learned.collect())
+    counts = np.zeros((len(rows), BUCKETS + N_SCRIPTS), np.int64)
+    for total, row in zip(counts, rows, strict=True):
+        total[row["place"]] = row["n"]
     triples, scripts = counts[:, :BUCKETS] + smoothing, counts[:, BUCKETS:].astype(float)
     scripts[:, 0] = 0
     share = scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1)
     return Model(
-        [r["lang"] for r in learned],
+        [r["lang"] for r in rows],
         np.ascontiguousarray(np.log(triples / triples.sum(axis=1, keepdims=True)).T.astype(np.float32)),
         np.ascontiguousarray((share >= 0.01).T),
     )
@@ -187,8 +191,8 @@ def label_batch(model: Model, texts: list[str], penalty: float) -> pd.DataFrame:
     return pd.DataFrame({"lang_pred": lang, "score": score, "spans": spans})
 
 
-def predict(docs: DataFrame, model: Model, text_col: str = "text", penalty: float = 12.0) -> DataFrame:
-    """``docs`` with ``language``: struct of ``lang_pred``, ``score`` (0 to 1) and ``spans`` (``lang:start:end``).
+def predict(docs: DataFrame, model: Model, text_col: str = "text", penalty: float = 12.0, out_col: str = "language") -> DataFrame:
+    """``docs`` with ``out_col``: struct of ``lang_pred``, ``score`` (0 to 1) and ``spans`` (``lang:start:end``).
 
     A text that is null or has no letter is ``und`` with score 0.  Rows and
     other columns stay as they are.
@@ -202,4 +206,4 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", penalty: floa
             parts = [label_batch(shared.value, plain[a:b], penalty) for a, b in slices([len(t) for t in plain], LABEL_CHARS)]
             yield pd.concat(parts, ignore_index=True)
 
-    return docs.withColumn("language", label(F.col(text_col)))
+    return docs.withColumn(out_col, label(F.col(text_col)))

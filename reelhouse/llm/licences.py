@@ -45,7 +45,33 @@ SENTENCES: dict[str, list[str]] = {
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
     ],
+    "lgpl3-free": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "lgpl21-free": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    ],
+    "agpl3-free": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ],
+    "epl1-notice": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+        "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ],
+    "epl2-notice": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at http://www.eclipse.org/legal/epl-2.0.",
+    ],
     "gpl-warranty": [
+        "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
         "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
     ],
@@ -87,6 +113,11 @@ RULES: list[tuple[str, list[str]]] = [
     ("GPL-3.0", ["gpl3-notice"]),
     ("GPL-3.0", ["gpl-free", "gpl-warranty"]),
     ("GPL-2.0", ["gpl2-free", "gpl-warranty"]),
+    ("LGPL-3.0", ["lgpl3-free", "gpl-warranty"]),
+    ("LGPL-2.1", ["lgpl21-free", "gpl-warranty"]),
+    ("AGPL-3.0", ["agpl3-free", "gpl-warranty"]),
+    ("EPL-1.0", ["epl1-notice"]),
+    ("EPL-2.0", ["epl2-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("ISC", ["isc-grant"]),
@@ -98,10 +129,22 @@ RULES: list[tuple[str, list[str]]] = [
     ("CC0-1.0", ["cc0"]),
 ]
 
-# A sentence ends at a mark before white space, or at an empty line.
-SENTENCE_END = r"(?<=[.!?:])\\s+|\\n\\s*\\n"
-LINE_END = r"\\n"
+# A machine-readable line names each licence that has a rule, with or without its later versions.
+for _licence in dict.fromkeys(name for name, _ in RULES):
+    _id = "spdx-" + re.sub("[^a-z0-9]", "", _licence.lower())
+    SENTENCES[_id] = [f"SPDX-License-Identifier: {_licence}{later}" for later in ("", "-only", "-or-later")]
+    RULES.append((_licence, [_id]))
 
+# Licences whose whole wording is also part of another's: the first is not meant where the second is found.
+PART_OF = [("BSD-2-Clause", "BSD-3-Clause")]
+
+# A sentence ends at a mark before white space, but not after the v. of a version; at a colon that ends
+# its line; and at a line without letters or digits, as between the paragraphs of a comment.
+SENTENCE_END = r"(?<=[.!?])(?<!\\bv\\.)\\s+|(?<=:)[^a-z0-9\\n]*\\n|\\n[^a-z0-9\\n]*(?=\\n)"
+LINE_END = r"\\n"
+# Both, for a notice that begins a line and has more text behind it.
+EITHER_END = r"(?<=[.!?])(?<!\\bv\\.)\\s+|\\n"
+READINGS = {"lines": LINE_END, "sentences": SENTENCE_END, "parts": EITHER_END}
 
 OTHER_CHARACTERS = "[^a-z0-9]+"
 
@@ -125,7 +168,7 @@ def find_licences(
     """Every row's id with ``licences`` (sorted, comma-joined) and ``sentences`` (identifiers in order).
 
     Notices often stand on a line of their own without a full stop before
-    them, so texts are read twice: by lines and by sentences.  A null or
+    them, so texts are read three times: by lines, by sentences and by both.  A null or
     empty text has neither.  Rows keep their number: repeated rows and null
     ids come back as they are.
     """
@@ -138,13 +181,17 @@ def find_licences(
     read = lambda cut: f"if({marked}, {KNOWN.format(text='text', cut=cut, wordings=wordings, other=OTHER_CHARACTERS, names=names)}, array())"
     found = (
         docs.select(F.col(id_col).alias("doc_id"), F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
-        .selectExpr("doc_id", f"{read(LINE_END)} AS lines", f"{read(SENTENCE_END)} AS sentences")
-        .selectExpr("doc_id", *[f"concat(' ', array_join({c}, ' '), ' ') AS {c}" for c in ("lines", "sentences")])
+        .selectExpr("doc_id", *[f"{read(cut)} AS {name}" for name, cut in READINGS.items()])
+        .selectExpr("doc_id", *[f"concat(' ', array_join({name}, ' '), ' ') AS {name}" for name in READINGS])
     )
     # Identifiers stand between spaces; the rule's follow each other with anything between them.
     form = lambda ids: "%" + "%".join(f" {i}" for i in ids) + " %"
-    shown = ", ".join(f"if(lines LIKE '{form(ids)}' OR sentences LIKE '{form(ids)}', '{licence}', NULL)" for licence, ids in rules)
+    held = lambda ids: " OR ".join(f"{name} LIKE '{form(ids)}'" for name in READINGS)
+    shown = ", ".join(f"if({held(ids)}, '{licence}', NULL)" for licence, ids in rules)
+    listed = f"array_distinct(array_compact(array({shown})))"
+    for part, whole in PART_OF:
+        listed = f"transform(array({listed}), l -> if(array_contains(l, '{whole}'), array_remove(l, '{part}'), l))[0]"
+    longest = "CASE greatest(length(lines), length(sentences), length(parts)) WHEN length(lines) THEN lines WHEN length(sentences) THEN sentences ELSE parts END"
     return found.selectExpr(
-        "doc_id", f"array_join(array_sort(array_distinct(array_compact(array({shown})))), ',') AS licences",
-        "replace(trim(if(length(lines) >= length(sentences), lines, sentences)), ' ', ',') AS sentences",
+        "doc_id", f"array_join(array_sort({listed}), ',') AS licences", f"replace(trim({longest}), ' ', ',') AS sentences"
     )

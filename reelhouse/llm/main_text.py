@@ -53,34 +53,50 @@ BOILERPLATE = frozenset(
     "copyright legal disclaimer search complementary contentinfo".split()
 )
 CONTENT = frozenset("article content main post entry story body text".split())
+# Of those words, the ones that also make an article or main element boilerplate.
+REMARKS = frozenset(
+    "ad ads advert advertisement promo promoted sponsor sponsored related recommended comment comments reply replies".split()
+)
+# Class names that begin so describe the state or layout of what is around, such as has-sidebar.
+STATE = re.compile(r"(?:has|have|had|is|no|not|non|with|without|js|hide|show|when|if)[-_]")
+SENTENCE_MARKS = (".", "!", "?", "…", ":", '"', "”", "»", "。")
+NAMED = 14.0  # what a boilerplate word costs
 
 
 @dataclass
 class Block:
     path: tuple[int, ...]
     lean: float
+    title: bool = False
+    named: tuple[int, ...] = ()
     texts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def leaning(tag: str, attrs: str) -> float:
-    """What an element says about the text inside it."""
+def leaning(tag: str, attrs: str) -> tuple[float, bool]:
+    """What an element says about the text inside it, and whether its names call it boilerplate."""
     lean = ELEMENTS.get(tag, 0.0)
-    if "=" in attrs:
-        words = {w for m in NAMES.finditer(attrs) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        if words & BOILERPLATE and tag not in ("body", "html"):
-            lean -= 14.0
-        elif words & CONTENT:
-            lean += 2.0
-    return lean
+    if "=" not in attrs:
+        return lean, False
+    names = [n for m in NAMES.finditer(attrs) for n in (m[1] or m[2] or m[3] or "").lower().split() if not STATE.match(n)]
+    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
+    if words & (REMARKS if tag in ("article", "main") else BOILERPLATE) and tag not in ("body", "html"):
+        return lean, True
+    return lean + (2.0 if words & CONTENT else 0.0), False
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The text blocks of a page in order, each with its chain of elements and what they say."""
+    """The text blocks of a page in order, each with its chain of elements and what they say.
+
+    An element that is named like boilerplate but holds most of the page's
+    text and a main heading or main element was named for its layout, so its
+    name does not count.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    stack: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, 0.0, ())]
+    framing: set[int] = set()
     open_tags: dict[str, int] = {}
-    made, at, links, fresh, leaf = 0, 0, 0, True, 0.0
+    made, at, links, fresh, leaf, title = 0, 0, 0, True, 0.0, False
 
     def add(raw: str) -> None:
         nonlocal fresh
@@ -89,7 +105,7 @@ def blocks_of(page: str) -> list[Block]:
         if fresh:
             if raw.isspace():
                 return
-            blocks.append(Block(tuple(n for _, n, _ in stack[-12:]), stack[-1][2] + leaf))
+            blocks.append(Block(tuple(e[1] for e in stack[-12:]), stack[-1][2] + leaf, title, stack[-1][3]))
             fresh = False
         blocks[-1].texts.append(raw)
         if links:
@@ -107,14 +123,18 @@ def blocks_of(page: str) -> list[Block]:
             elif tag == "br":
                 add(" ")
             continue
-        fresh, links = True, 0
+        fresh, links, title = True, 0, tag == "h1" and not m["close"]
         if tag in VOID:
             continue
+        if tag in ("h1", "main") and not m["close"]:
+            framing.update(stack[-1][3])
         if tag in LEAVES:
-            leaf = 0.0 if m["close"] else min(0.0, leaning(tag, m["attrs"]))
+            lean, named = leaning(tag, m["attrs"])
+            leaf = 0.0 if m["close"] else min(0.0, lean - NAMED * named)
         elif not m["close"]:
             made, leaf = made + 1, 0.0
-            stack.append((tag, made, stack[-1][2] + leaning(tag, m["attrs"])))
+            lean, named = leaning(tag, m["attrs"])
+            stack.append((tag, made, stack[-1][2] + lean, (*stack[-1][3], made) if named else stack[-1][3]))
             open_tags[tag] = open_tags.get(tag, 0) + 1
         elif open_tags.get(tag):
             leaf = 0.0
@@ -124,20 +144,33 @@ def blocks_of(page: str) -> list[Block]:
                 if closed == tag:
                     break
     add(page[at:])
+    held: dict[int, int] = {}
+    for block in blocks:
+        for element in block.named:
+            held[element] = held.get(element, 0) + sum(map(len, block.texts))
+    half = sum(len(t) for block in blocks for t in block.texts) / 2
+    for block in blocks:
+        block.lean -= NAMED * sum(e not in framing or held[e] <= half for e in block.named)
     return blocks
 
 
-def cost(block: Block, length: int) -> float:
-    """Above 0: what calling the block boilerplate costs; below 0: what calling it content costs."""
+def cost(block: Block, text: str) -> float:
+    """Above 0: what calling the block boilerplate costs; below 0: what calling it content costs.
+
+    Long text, whole sentences and the page's title speak for content, links against it.
+    """
     links = block.linked / max(1, sum(map(len, block.texts)))
-    return block.lean + min(3.0, math.log1p(length) - 3.5) - 5.0 * links
+    prose = 1.0 * (text.count(" ") >= 7 and text.endswith(SENTENCE_MARKS)) + 2.0 * block.title
+    return block.lean + min(3.0, math.log1p(len(text)) - 3.5) + (prose if block.lean >= 0 else 0.0) - 5.0 * links
 
 
 def minimum_cut(leans: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
     """Which nodes stay on the content side; ``leans`` are capacities to the terminals.
 
-    Shortest augmenting paths: flow goes from nodes that lean to content to
-    those that lean to boilerplate until no path has room left.
+    Flow goes from nodes that lean to content to those that lean to
+    boilerplate until no way has room left.  Each turn measures how far every
+    node is from spare supply and then fills all shortest ways at once, so few
+    turns are needed however long the page is.
     """
     n = len(leans)
     room: list[dict[int, float]] = [{} for _ in range(n)]
@@ -146,30 +179,41 @@ def minimum_cut(leans: list[float], edges: dict[tuple[int, int], float]) -> list
         room[j][i] = room[j].get(i, 0.0) + weight
     supply, demand = [max(x, 0.0) for x in leans], [max(-x, 0.0) for x in leans]
     while True:
-        before = {i: i for i in range(n) if supply[i] > 1e-9}
-        queue, end = deque(before), None
-        while queue and end is None:
+        far = [0 if supply[i] > 1e-9 else -1 for i in range(n)]
+        queue, reached = deque(i for i in range(n) if far[i] == 0), False
+        while queue:
             i = queue.popleft()
-            if demand[i] > 1e-9:
-                end = i
-                break
+            reached |= demand[i] > 1e-9
             for j, free in room[i].items():
-                if free > 1e-9 and j not in before:
-                    before[j] = i
+                if free > 1e-9 and far[j] < 0:
+                    far[j] = far[i] + 1
                     queue.append(j)
-        if end is None:
-            return [i in before for i in range(n)]
-        path = [end]
-        while before[path[-1]] != path[-1]:
-            path.append(before[path[-1]])
-        path.reverse()
-        steps = list(zip(path, path[1:], strict=False))
-        flow = min([supply[path[0]], demand[end], *(room[i][j] for i, j in steps)])
-        supply[path[0]] -= flow
-        demand[end] -= flow
-        for i, j in steps:
-            room[i][j] -= flow
-            room[j][i] += flow
+        if not reached:
+            return [x >= 0 for x in far]
+        left = [list(r) for r in room]  # ways not yet tried from each node
+        for start in range(n):
+            path = [start] if far[start] == 0 else []
+            while path and supply[start] > 1e-9:
+                i = path[-1]
+                if demand[i] > 1e-9:
+                    steps = list(zip(path, path[1:], strict=False))
+                    flow = min([supply[start], demand[i], *(room[a][b] for a, b in steps)])
+                    supply[start] -= flow
+                    demand[i] -= flow
+                    for a, b in steps:
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    full = next((k for k, (a, b) in enumerate(steps) if room[a][b] <= 1e-9), len(steps))
+                    del path[full + 1 :]
+                    continue
+                while left[i] and not (far[left[i][-1]] == far[i] + 1 and room[i][left[i][-1]] > 1e-9):
+                    left[i].pop()
+                if left[i]:
+                    path.append(left[i][-1])
+                else:
+                    path.pop()
+                    if path:
+                        left[path[-1]].pop()
 
 
 def main_text(page: str | None, smoothness: float = 1.0) -> str:
@@ -180,7 +224,7 @@ def main_text(page: str | None, smoothness: float = 1.0) -> str:
         text = " ".join(html.unescape("".join(block.texts)).split())
         if not text:
             continue
-        lean = cost(block, len(text))
+        lean = cost(block, text)
         # Neighbours in one element that lean the same way share a fate: one node stands for them.
         same = previous is not None and previous[0] == block.path and (previous[1] > 0) == (lean > 0)
         if same:

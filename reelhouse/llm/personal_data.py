@@ -5,12 +5,13 @@ are the seeds.  The two words before a seed are a lexical pattern.  Patterns
 and the values they stand before make a graph on which Spark scores both
 sides in turn: a pattern is as good as the share of its distinct values known
 to be of a kind, a value as good as its best pattern.  Patterns that stay
-reliable then mark values in other forms, such as ``+``-less phone numbers or
-``name [at] host`` addresses.
+reliable then mark values in other forms, such as ``+``-less phone numbers,
+``name [at] host`` addresses, cards with dots or IPv6 addresses.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 
 import pandas as pd
@@ -31,6 +32,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Values in unusual forms, by the kind they could be.
 VEILED = {
     0: re.compile(r"[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]+(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]+)+", re.IGNORECASE),
+    1: re.compile(
+        r"(?<![\w:.])(?:(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{0,4}|[0-9]{1,3}(?: ?[\[(]?(?:\.|dot)[\])]? ?[0-9]{1,3}){3})(?![\w:])", re.IGNORECASE
+    ),
+    2: re.compile(r"(?<![\w.])[0-9](?:[ ._/-]{0,2}[0-9]){12,18}(?![\w])"),
     3: re.compile(r"(?<![\w.+-])\(?[0-9][0-9 ()./-]{5,20}[0-9](?![\w-])"),
 }
 
@@ -70,6 +75,21 @@ def usual_spans(text: str) -> list[Span]:
     return found
 
 
+def plausible(kind: int, value: str) -> bool:
+    """Whether a value in an unusual form can be of its kind at all."""
+    digits = re.sub("[^0-9]", "", value)
+    if kind == 1:
+        if ":" not in value:
+            return all(int(n) <= 255 for n in re.findall("[0-9]+", value))
+        try:
+            return bool(ipaddress.IPv6Address(value)) and any(c.isalnum() for c in value)
+        except ValueError:
+            return False
+    if kind == 2:
+        return passes_luhn(digits)
+    return kind != 3 or 7 <= len(digits) <= 15
+
+
 def veiled_spans(text: str, usual: list[Span]) -> list[Span]:
     """Values that could be personal data in another form, clear of the usual ones."""
     found = []
@@ -77,9 +97,7 @@ def veiled_spans(text: str, usual: list[Span]) -> list[Span]:
         if kind == 0 and "at]" not in text.lower() and "at)" not in text.lower():
             continue
         for m in form.finditer(text):
-            if kind == 3 and not 7 <= sum(c.isdigit() for c in m[0]) <= 15:
-                continue
-            if all(m.end() <= a or m.start() >= b for _, a, b in usual):
+            if plausible(kind, m[0]) and all(m.end() <= a or m.start() >= b for _, a, b in usual):
                 found.append((kind, m.start(), m.end()))
     return found
 
@@ -139,7 +157,7 @@ def find_personal_data(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     scanned = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), _scan(F.col(text_col)).alias("found")
+        F.col(id_col).alias("doc_id"), F.md5(text_col).alias("text_key"), _scan(F.col(text_col)).alias("found")
     ).select("doc_id", "text_key", "found.usual", "found.mentions").checkpoint()
     mentions = scanned.select("text_key", F.explode("mentions").alias("m")).select("text_key", "m.*")
     patterns = reliable_patterns(mentions, rounds, least, seeds)

@@ -2,8 +2,8 @@
 
 Every text is scanned as it stands.  A worklist then unwraps encoded parts,
 scans what comes out and unwraps that again, until no new layer appears.  A
-layer seen before is not queued again, so layers that decode to each other
-end.  Each decoded character remembers which characters of the original text
+layer seen before at the same place is not queued again, so layers that decode
+to each other end.  Each decoded character remembers which characters of the original text
 it came from; a find in any layer is reported at its place in the original.
 """
 
@@ -37,9 +37,11 @@ BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+")
 
 # Compressed layers are read to their end in pieces of this many bytes.  Each piece begins with the
-# end of the one before, so that what lies across a cut is whole in one of them.
+# end of the one before, and no cut goes through an encoded run, so what lies across a cut is whole
+# in one of them.
 PIECE = 32_000_000
 OVERLAP = 8_000_000
+RUN_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=%\\\r\n-"
 STEP = 1_000_000
 
 SPAN = T.StructType().add("start", T.IntegerType()).add("kind", T.IntegerType()).add("end", T.IntegerType())
@@ -101,14 +103,17 @@ def inflated(data: bytes) -> Iterator[bytes]:
 
 
 def unfolded(data: bytes) -> Iterator[str]:
-    """The content of compressed data as texts of up to about ``PIECE`` bytes that overlap."""
-    piece, fresh = bytearray(), False
+    """The content of compressed data as texts that overlap, of about ``PIECE`` bytes or one longer encoded run."""
+    piece, fresh, limit = bytearray(), False, PIECE
     for step in inflated(data):
         piece += step
         fresh = True
-        if len(piece) >= PIECE:
-            yield piece.decode("utf-8", "replace")
-            piece, fresh = piece[-OVERLAP:], False
+        if len(piece) >= limit:
+            begin = min(len(piece) - OVERLAP, len(piece.rstrip(RUN_BYTES)))
+            if begin > 0:
+                yield piece.decode("utf-8", "replace")
+                piece, fresh = piece[begin:], False
+            limit = max(PIECE, 2 * len(piece))
     if fresh:
         yield piece.decode("utf-8", "replace")
 
@@ -193,12 +198,15 @@ def hidden_spans(text: str) -> set[Span]:
     """Credentials that show only after decoding, at their places in ``text``."""
     places = np.arange(len(text))
     work = list(unwrapped(Layer(text, places, places + 1)))
-    seen, found = {text}, set()
+    seen, found = {(text, 0, len(text))}, set()
     while work:
         layer = work.pop()
-        if layer.text in seen:
+        if not layer.text:
             continue
-        seen.add(layer.text)
+        key = layer.text, int(layer.first[0]), int(layer.last[-1])
+        if key in seen:
+            continue
+        seen.add(key)
         found |= {(int(layer.first[a]), k, int(layer.last[b - 1])) for a, k, b in plain_spans(layer.text)}
         work += unwrapped(layer)
     return found

@@ -19,9 +19,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = languages.train(docs, "text", "lang")
     if not model.langs:
         return docs
-    named = languages.predict(docs.withColumnRenamed("language", "_language"), model)
-    kept = named.where(F.col("language.lang_pred") != languages.UNKNOWN).drop("language")
-    return kept.withColumnRenamed("_language", "language").select(docs.columns)
+    label = "language"
+    while label in docs.columns:
+        label += "_"
+    named = languages.predict(docs, model, out_col=label)
+    return named.where(F.col(f"{label}.lang_pred") != languages.UNKNOWN).select(docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +41,12 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    leaked = benchmark_leaks.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())  # ids can be null or repeated
+    leaked = benchmark_leaks.find_leaks(numbered, benchmark, id_col=row).select(F.col("doc_id").alias(row)).distinct()
+    return numbered.join(leaked, row, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

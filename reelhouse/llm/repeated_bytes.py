@@ -6,10 +6,12 @@ triggers a phrase, so equal strings are parsed alike wherever they stand.  A
 phrase carries along the bytes that any string starting in it covers, and so
 no string reaches beyond its phrase.  Spark sorts the parse by phrase and
 place in the corpus.  All but the first occurrence of a phrase repeat it as a
-whole.  Where different phrases share a trigger, as at the edges of copied
-passages, the suffixes of those phrases' first occurrences are sorted as
-well, down to the length that counts, and all but the first of equal ones
-repeat.  For repetitive corpora the first occurrences are a small dictionary.
+whole; those that a task meets itself it marks before anything is shuffled, so
+a phrase that fills much of the corpus sends a few rows from each task.  Where
+different phrases share a trigger, as at the edges of copied passages, the
+suffixes of those phrases' first occurrences are sorted as well, down to the
+length that counts, and all but the first of equal ones repeat.  For
+repetitive corpora the first occurrences are a small dictionary.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import mixed, slices
 from reelhouse.llm.shingles import BASE, powers
+from reelhouse.operators.numbering import consecutive_ids
 from reelhouse.session import ensure_checkpoint_dir
 
 TRIGGER = 32  # bytes under the rolling hash
@@ -73,15 +76,27 @@ def phrases(coded: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return doc, triggers[place[first]], rolling.of(begin, begin + count - 1 + length), begin - begins[doc], count
 
 
+def met_before(trigger: np.ndarray, phrase: np.ndarray, key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which of some phrases repeat an earlier one among them."""
+    order = np.lexsort((place, key, phrase, trigger))
+    fresh = np.r_[True, (np.diff(trigger[order].view(np.int64)) != 0) | (np.diff(phrase[order].view(np.int64)) != 0)][: len(order)]
+    first = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+    known = np.empty(len(order), bool)
+    known[order] = (key[order] != key[first]) | (place[order] != place[first])
+    return known
+
+
 def _parse(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         coded = [t.encode() for t in batch["text"]]
         keys = batch["key"].to_numpy()
         for a, b in slices([len(c) for c in coded]):
             doc, trigger, phrase, begin, count = phrases(coded[a:b], length)
-            yield pd.DataFrame({
-                "trigger": trigger.view(np.int64), "phrase": phrase.view(np.int64), "key": keys[a:b][doc], "place": begin * 1024 + count,
-            })
+            key, place = keys[a:b][doc], begin * 1024 + count
+            known = met_before(trigger, phrase, key, place)
+            # What is known to repeat is not compared again, so it need not go where its phrase is gathered.
+            trigger, phrase = np.where(known, mixed(key.astype(np.uint64) + place.astype(np.uint64)), trigger), np.where(known, np.uint64(0), phrase)
+            yield pd.DataFrame({"trigger": trigger.view(np.int64), "phrase": phrase.view(np.int64), "key": key, "place": place, "known": known})
 
 
 def _varying(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -137,7 +152,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``kept_sha256`` of the bytes left, and these as text in ``kept``, without
     characters that lost some of their bytes.  A null text counts as empty.
     Rows with a null id come before all others, in an order of their own.
-    Rows that repeat an id count as one document and must share its text.
+    Rows that repeat an id and its text count as one document; other texts
+    under an id are documents of their own, in an order of their own.
     """
     if not TRIGGER < length < 1024:
         raise ValueError(f"length must lie between {TRIGGER} and 1024 bytes")
@@ -145,10 +161,16 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     source = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     ).withColumn("key", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) - F.lit((1 << 63) - 1)))
-    parse = source.select("key", "text").mapInPandas(lambda b: _parse(b, length), "trigger long, phrase long, key long, place long")
+    texts = source.select("doc_id", F.xxhash64("text").alias("hash")).distinct()
+    if not texts.dropna().groupBy("doc_id").count().where("count > 1").isEmpty():
+        order = [F.col("doc_id").asc_nulls_first(), F.col("hash").asc()]
+        keys = consecutive_ids(texts, order, "key").select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"), "key")
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+        source = source.drop("key").join(keys, same).select("doc_id", "text", "key")
+    parse = source.select("key", "text").mapInPandas(lambda b: _parse(b, length), "trigger long, phrase long, key long, place long, known boolean")
     shared = Window.partitionBy("trigger")
     judged = parse.select(
-        "key", "place", later_than_first(parse, ["trigger", "phrase"], ["key", "place"]).alias("repeats"),
+        "key", "place", (F.col("known") | later_than_first(parse, ["trigger", "phrase"], ["key", "place"])).alias("repeats"),
         (F.min("phrase").over(shared) != F.max("phrase").over(shared)).alias("varies"),
     ).where("repeats OR varies")
     # A mark is a phrase's place, and in its last bit whether all of it repeats.

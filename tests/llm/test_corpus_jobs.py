@@ -36,6 +36,17 @@ def test_repeated_strings_match_brute_force(spark):
             len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_texts_under_one_id_are_documents_of_their_own(spark):
+    shared = prose(60, 60)
+    texts = [shared + prose(61, 10), prose(62, 400) + shared, "short", prose(62, 400) + shared]
+    rows = spark.createDataFrame([(7, t, "x") for t in texts] + [(None, shared, "x"), (9, shared, "x")], SCHEMA)
+    found = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in repeated_bytes.remove_repeated_bytes(rows).collect())
+    size = lambda t: len(t.encode())
+    common = size(shared)
+    assert [f[:2] for f in found] == sorted([(0, common), (9, common), *((7, size(t)) for t in texts)])
+    assert found[0][2] == 0 and found[-1][2] == common and {f[2] for f in found[1:-1]} <= {0, *range(common - 1, common + 3)}
+
+
 def test_near_duplicates_share_a_class(spark):
     base = prose(5, 300).split()
     near = [*base[:100], "changed", *base[101:]]

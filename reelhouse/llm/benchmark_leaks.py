@@ -32,6 +32,7 @@ SAMPLES = 20
 SAMPLE_STEPS = 16
 SHORT = 16  # items of fewer bytes have too few steps for a walk to tell them apart
 FILTER_BITS = 22
+CACHED = 4096  # windows walked together, so that their keys stay in the processor's cache
 PIECE = 4  # bytes; with more than a fifth edited, no piece need be left
 
 _random = np.random.default_rng(7)
@@ -63,14 +64,16 @@ def walk_keys(data: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
             users.setdefault(step, []).append(i)
     padded = np.concatenate([data, np.zeros(steps + 1, np.uint8)])
     keys = np.zeros((SAMPLES, len(starts)), np.uint64)
-    at = starts.astype(np.int64)
-    for step in range(max(users) + 1):
-        met = padded[at]
-        for i in users.get(step, ()):
-            keys[i] *= np.uint64(0x9E3779B97F4A7C15)
-            keys[i] += met
-        at += MOVES[step][met]
-    return mixed(keys + np.arange(SAMPLES, dtype=np.uint64)[:, None])
+    for begin in range(0, len(starts), CACHED):
+        at, part = starts[begin : begin + CACHED].astype(np.int64), np.zeros((SAMPLES, min(CACHED, len(starts) - begin)), np.uint64)
+        for step in range(max(users) + 1):
+            met = padded[at]
+            for i in users.get(step, ()):
+                part[i] *= np.uint64(0x9E3779B97F4A7C15)
+                part[i] += met
+            at += MOVES[step][met]
+        keys[:, begin : begin + CACHED] = mixed(part + np.arange(SAMPLES, dtype=np.uint64)[:, None])
+    return keys
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:

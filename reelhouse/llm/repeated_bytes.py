@@ -94,9 +94,9 @@ def _parse(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
             doc, trigger, phrase, begin, count = phrases(coded[a:b], length)
             key, place = keys[a:b][doc], begin * 1024 + count
             known = met_before(trigger, phrase, key, place)
-            # What is known to repeat is not compared again, so it need not go where its phrase is gathered.
+            # What is known to repeat has its place inverted.  It is not compared again, so it need not go where its phrase is gathered.
             trigger, phrase = np.where(known, mixed(key.astype(np.uint64) + place.astype(np.uint64)), trigger), np.where(known, np.uint64(0), phrase)
-            yield pd.DataFrame({"trigger": trigger.view(np.int64), "phrase": phrase.view(np.int64), "key": key, "place": place, "known": known})
+            yield pd.DataFrame({"trigger": trigger.view(np.int64), "phrase": phrase.view(np.int64), "key": key, "place": np.where(known, ~place, place)})
 
 
 def _varying(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -167,10 +167,10 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         keys = consecutive_ids(texts, order, "key").select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"), "key")
         same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
         source = source.drop("key").join(keys, same).select("doc_id", "text", "key")
-    parse = source.select("key", "text").mapInPandas(lambda b: _parse(b, length), "trigger long, phrase long, key long, place long, known boolean")
+    parse = source.select("key", "text").mapInPandas(lambda b: _parse(b, length), "trigger long, phrase long, key long, place long")
     shared = Window.partitionBy("trigger")
     judged = parse.select(
-        "key", "place", (F.col("known") | later_than_first(parse, ["trigger", "phrase"], ["key", "place"])).alias("repeats"),
+        "key", F.greatest("place", F.bitwise_not("place")).alias("place"), ((F.col("place") < 0) | later_than_first(parse, ["trigger", "phrase"], ["key", "place"])).alias("repeats"),
         (F.min("phrase").over(shared) != F.max("phrase").over(shared)).alias("varies"),
     ).where("repeats OR varies")
     # A mark is a phrase's place, and in its last bit whether all of it repeats.

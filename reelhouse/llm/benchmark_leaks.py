@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import mixed, slices
+from reelhouse.llm.batches import slices
 from reelhouse.llm.shingles import WORD_BYTES
 
 STEPS = 64  # of a walk, which covers about half as many characters
@@ -37,6 +37,9 @@ PIECE = 4  # bytes; with more than a fifth edited, no piece need be left
 
 _random = np.random.default_rng(7)
 MOVES = _random.integers(0, 2, (STEPS, 256), np.uint8).astype(np.int32)
+# A key is the sum of a random number for its sample and one for each character met at a step.
+FIRST = _random.integers(0, 1 << 64, (SAMPLES, 1), np.uint64)
+VALUES = _random.integers(0, 1 << 64, (STEPS, 256), np.uint64)
 
 
 def plain_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,14 +68,15 @@ def walk_keys(data: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
     padded = np.concatenate([data, np.zeros(steps + 1, np.uint8)])
     keys = np.zeros((SAMPLES, len(starts)), np.uint64)
     for begin in range(0, len(starts), CACHED):
-        at, part = starts[begin : begin + CACHED].astype(np.int64), np.zeros((SAMPLES, min(CACHED, len(starts) - begin)), np.uint64)
+        at, part = starts[begin : begin + CACHED].astype(np.int64), np.repeat(FIRST, min(CACHED, len(starts) - begin), axis=1)
         for step in range(max(users) + 1):
             met = padded[at]
-            for i in users.get(step, ()):
-                part[i] *= np.uint64(0x9E3779B97F4A7C15)
-                part[i] += met
+            if step in users:
+                value = VALUES[step][met]
+                for i in users[step]:
+                    part[i] += value
             at += MOVES[step][met]
-        keys[:, begin : begin + CACHED] = mixed(part + np.arange(SAMPLES, dtype=np.uint64)[:, None])
+        keys[:, begin : begin + CACHED] = part
     return keys
 
 

@@ -88,7 +88,8 @@ def train(labelled: DataFrame, text_col: str, lang_col: str, max_rows: int = 5_0
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     shares = known.groupBy("lang").count().select("lang", (F.lit(1_000_000.0 * max_rows) / F.col("count")).alias("share"))
-    picked = known.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("lang", "text")
+    # One row for each language, as the model has, so texts need not be shuffled by theirs.
+    picked = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -9,29 +9,28 @@ from pyspark.sql import types as T
 from reelhouse import schemas
 from reelhouse.plans.enrichment import API_KEY_CONF, live_provider
 from reelhouse.plans.loader import full_refresh
-from reelhouse.session import work_area
 from reelhouse.sources import csv, storage
-from reelhouse.sources.commit_log import read_if_stored
+from reelhouse.sources.erasure import without_erased
 from reelhouse.sources.lookup_log import LookupLog
 from reelhouse.sources.tables import read_parquet
 from reelhouse.sources.warehouse import Warehouse
 
 
-REJECTED = T.StructType([T.StructField(c, T.StringType()) for c in ("source", "reason", "line", "file")])
-
-
 def rejected_lines(spark: SparkSession, warehouse_path: str) -> DataFrame:
     """Every CSV line that loads into this warehouse have refused, with its source, reason, text and file."""
-    return read_if_stored(spark, f"{warehouse_path.rstrip('/')}/_rejected", REJECTED)
+    return Warehouse(spark, warehouse_path).refused().drop("userId")
 
 
-def _parsed(spark: SparkSession, source: str, path: str, schema: T.StructType, read_csv, folder: str, warehouse_path: str) -> DataFrame:
+def _parsed(warehouse: Warehouse, source: str, path: str, schema: T.StructType, read_csv, folder: str) -> DataFrame:
     """A Parquet table, or CSV files parsed once into ``folder``; refused lines are added to the warehouse's."""
     if path.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, path, schema)
-    read = csv.store_checked(read_csv(spark, path), f"{folder}/{source}")
-    refused = read.quarantine.select(F.lit(source).alias("source"), "reason", F.col("raw_text").alias("line"), "file")
-    refused.write.mode("append").parquet(f"{warehouse_path.rstrip('/')}/_rejected")
+        return read_parquet(warehouse.spark, path, schema)
+    read = csv.store_checked(read_csv(warehouse.spark, path), f"{folder}/{source}")
+    rater = F.col("userId") if "userId" in read.checked.columns else F.lit(None).cast("long").alias("userId")
+    refused = read.checked.where("reason IS NOT NULL").select(
+        F.lit(source).alias("source"), "reason", F.col("raw_text").alias("line"), "file", rater
+    )
+    warehouse.keep_refused(without_erased(warehouse, refused))
     return read.rows
 
 
@@ -57,17 +56,20 @@ def load_from_files(
     session; if there is none, nothing is sent, logged or loaded.
 
     CSV lines that do not parse are left out and kept in ``rejected_lines``.
+    Raters who have been erased from the warehouse stay out.
     Of the loads that this process has made, the newest ``keep`` stay.
     """
     if provider is None:
         if not spark.conf.get(API_KEY_CONF, ""):
             raise ValueError(f"set {API_KEY_CONF} to the metadata provider's API key, or pass a provider")
         provider = live_provider(spark)
-    folder = storage.new_folder(work_area(spark, "daily-load"), "parsed")
-    catalogue = _parsed(spark, "catalogue", catalogue_path, schemas.CATALOGUE, csv.read_catalogue_csv, folder, warehouse_path)
-    ratings = _parsed(spark, "ratings", ratings_path, schemas.RATINGS, csv.read_ratings_csv, folder, warehouse_path)
     warehouse = Warehouse(spark, warehouse_path)
-    films = full_refresh(catalogue, ratings, LookupLog(spark, log_path, seed=earlier_log), provider, warehouse, budget)
-    storage.remove(spark, folder)
+    folder = storage.new_folder(warehouse.root, "parsed")
+    try:
+        catalogue = _parsed(warehouse, "catalogue", catalogue_path, schemas.CATALOGUE, csv.read_catalogue_csv, folder)
+        ratings = _parsed(warehouse, "ratings", ratings_path, schemas.RATINGS, csv.read_ratings_csv, folder)
+        films = full_refresh(catalogue, ratings, LookupLog(spark, log_path, seed=earlier_log), provider, warehouse, budget)
+    finally:
+        storage.remove(spark, folder)
     warehouse.free_loads(keep)
     return films

@@ -18,6 +18,7 @@ from reelhouse import schemas
 from reelhouse.operators import films, genres
 from reelhouse.operators import ratings as rt
 from reelhouse.plans.enrichment import next_run, run_enrichment
+from reelhouse.sources.erasure import without_erased
 from reelhouse.sources.lookup_log import LookupLog
 from reelhouse.sources.warehouse import LOAD_ORDER, Warehouse
 
@@ -50,6 +51,7 @@ def full_refresh(
 
     ``on_progress`` is called with ``"lookup_log"`` once this load's run is in
     the lookup log, then with each table name once that table is written.
+    Raters who have been erased from the warehouse stay out of it.
     """
     started = warehouse.open_load()
     if started is not None:
@@ -64,6 +66,7 @@ def full_refresh(
     if on_progress is not None:
         on_progress("lookup_log")
     warehouse.ensure_tables()
+    ratings = without_erased(warehouse, ratings)
     warehouse.load(build_tables(catalogue, ratings, log.read()), load_no, on_progress)
     return warehouse.table("movies")
 

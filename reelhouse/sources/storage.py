@@ -27,3 +27,11 @@ def remove(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     _made.discard(folder)
+
+
+def folders(spark: SparkSession, parent: str, *names: str) -> list[str]:
+    """The folders under ``parent`` that ``new_folder`` has made for these names, in any process."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(parent)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return [f"{parent.rstrip('/')}/{f}" for f in found if f.rpartition("-")[0] in names]

@@ -24,9 +24,13 @@ from reelhouse.sources.tables import conform
 # Load order of the full refresh.
 LOAD_ORDER = ["genres", "movies", "movie_genres", "ratings"]
 
-# A load is started, then loaded, and later perhaps restored or freed.
+# A load is started, then loaded, and later perhaps moved, restored or freed.
+# Of these, a move leaves open whether the last load has been finished.
+LOAD_EVENTS = ("started", "loaded", "restored", "freed")
 JOURNAL = "at long, load_no long, event string, run_id long, budget long, folder string, tables array<string>"
 
+REFUSED = "source string, reason string, line string, file string, userId long"
+
 
 class Warehouse:
     """Creates, loads and reads the warehouse tables.  It assumes one writer at a time."""
@@ -67,17 +71,22 @@ class Warehouse:
 
     def open_load(self) -> Row | None:
         """The journal row of the last load, if that was started and not finished."""
-        last = self.journal[-1] if self.journal else None
+        last = next((r for r in reversed(self.journal) if r["event"] in LOAD_EVENTS), None)
         return last if last is not None and last["event"] == "started" else None
 
+    def _homes(self) -> dict[int, Row]:
+        """By number, the journal row that names where a finished load lies now."""
+        return {r["load_no"]: r for r in self.journal if r["event"] in ("loaded", "moved")}
+
     def kept_loads(self) -> dict[int, Row]:
         """By number, the finished loads that have not been freed."""
         freed = {r["load_no"] for r in self.journal if r["event"] == "freed"}
-        return {r["load_no"]: r for r in self.journal if r["event"] == "loaded" and r["load_no"] not in freed}
+        return {load_no: r for load_no, r in self._homes().items() if load_no not in freed}
 
     def _folders(self) -> dict[str, str]:
         """The folder that each table reads from."""
-        return {t: r["folder"] for r in self.journal if r["event"] in ("loaded", "restored") for t in r["tables"]}
+        homes = self._homes()
+        return {t: homes[r["load_no"]]["folder"] for r in self.journal if r["event"] in ("loaded", "restored") for t in r["tables"]}
 
     # --- tables ---
 
@@ -120,6 +129,8 @@ class Warehouse:
 
     def insert(self, table: str, df: DataFrame) -> None:
         """Append rows to ``table``."""
+        if table not in self._folders():
+            return self.replace(table, df)
         conform(df, self.tables[table]).write.insertInto(self.name(table), overwrite=False)
         self.spark.catalog.refreshTable(self.name(table))
 
@@ -129,6 +140,54 @@ class Warehouse:
         self.record(load_no, "restored", folder=load["folder"], tables=load["tables"])
         self._point(load["tables"], load["folder"])
 
+    def rewrite(self, load_no: int, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write a kept load to a new folder with one table changed.  The old folder is no longer read, but not removed."""
+        load, folder = self.kept_loads()[load_no], storage.new_folder(self.root, "load")
+        for name in load["tables"]:
+            rows = self.table(name, load_no)
+            (change(rows) if name == table else rows).write.mode("errorifexists").parquet(f"{folder}/{name}")
+        self.record(load_no, "moved", folder=folder, tables=load["tables"])
+        self._point([name for name, home in self._folders().items() if home == folder], folder)
+
+    def clear_unread(self) -> list[str]:
+        """Remove what no load reads any more: moved loads, and what stopped loads have left.
+
+        As in ``free_loads``, folders of earlier processes are returned instead.
+        """
+        read = {r["folder"] for r in self.kept_loads().values()} | set(self._folders().values()) | set(self.refused_folders())
+        left = []
+        for folder in storage.folders(self.spark, self.root, "load", "parsed", "refused"):
+            if folder in read:
+                continue
+            if storage.made_here(folder):
+                storage.remove(self.spark, folder)
+            else:
+                left.append(folder)
+        return left
+
+    # --- refused input lines ---
+
+    def refused_folders(self) -> list[str]:
+        """Where the lines that loads have refused lie."""
+        folders: list[str] = []
+        for r in self.journal:
+            if r["event"] == "refused":
+                folders.append(r["folder"])
+            elif r["event"] == "refused anew":
+                folders = [r["folder"]]
+        return folders
+
+    def keep_refused(self, lines: DataFrame, instead: bool = False) -> None:
+        """Store refused lines, beside or instead of the earlier ones."""
+        folder = storage.new_folder(self.root, "refused")
+        lines.write.mode("errorifexists").parquet(folder)
+        self.record(0, "refused anew" if instead else "refused", folder=folder)
+
+    def refused(self) -> DataFrame:
+        """All refused lines with source, reason, text and file, and the rater if the line names one."""
+        folders = self.refused_folders()
+        return self.spark.read.schema(REFUSED).parquet(*folders) if folders else self.spark.createDataFrame([], REFUSED)
+
     def free_loads(self, keep: int) -> list[str]:
         """Remove the tables of all loads but the newest ``keep`` and those in use.
 

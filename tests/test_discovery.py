@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
+import regex
 
 from reelhouse import schemas
-from reelhouse.operators import coordinated, duplicate_films, films, recommendations, similar_films, title_match
+from reelhouse.operators import coordinated, duplicate_films, films, recommendations, similar_films, similar_plots, title_match
 from reelhouse.operators.components import connected_groups
 
 
@@ -102,3 +105,37 @@ def test_recommendations_without_ratings(spark):
     none = spark.createDataFrame([], schemas.RATINGS)
     assert recommendations.withheld_error(none)["withheld"] == 0
     assert recommendations.recommend_films(recommendations.learn_tastes(none), none.select("movieId"), none).collect() == []
+
+
+def plots_by_hand(films, k):
+    """The same lists from all pairs, rounded to nine decimals."""
+    texts = {f: Counter(w.lower() for w in regex.findall(r"\p{L}+", plot)) for f, plot in films if plot is not None}
+    held = Counter(w for words in texts.values() for w in words)
+    weights = {f: {w: n * math.log(len(texts) / held[w]) for w, n in words.items()} for f, words in texts.items()}
+    lengths = {f: math.sqrt(sum(x * x for x in words.values())) for f, words in weights.items()}
+    found = {}
+    for a, words in weights.items():
+        near = [(-round(sum(x * other.get(w, 0) for w, x in words.items()) / (lengths[a] * lengths[b]), 9), b)
+                for b, other in weights.items() if b != a and lengths[a] * lengths[b] > 0]
+        found |= {(a, n): (b, -s) for n, (s, b) in enumerate(sorted(near)[:k], 1) if s < 0}
+    return found
+
+
+@pytest.mark.parametrize("rare", [0, 3, 200])
+def test_similar_plots_equal_all_pairs(spark, monkeypatch, rare):
+    monkeypatch.setattr(similar_plots, "RARE", rare)
+    monkeypatch.setattr(similar_plots, "PIECE", 4)
+    pick = random.Random(3)
+    vocabulary = ["a", "the", "Überfall", "heist", "DOG", "dog", "été", "x1y", "war", "love", "moon", "sea"]
+    films = [(i, " ".join(pick.choices(vocabulary, range(12, 0, -1), k=pick.randint(1, 7)))) for i in range(50)]
+    films += [(i, "No plot, yet.") for i in range(100, 112)] + [(i, "no PLOT yet no plot yet") for i in range(90, 94)]
+    films += [(200, None), (201, ""), (202, "12 + 34"), (203, "alone")]
+    rows = spark.createDataFrame([*films, *films[:5]], "movie_id long, plot string")
+    found = {(r["movie_id"], r["rank"]): (r["similar_id"], r["similarity"]) for r in similar_plots.similar_plots(rows, 4).collect()}
+    expected = plots_by_hand(films, 4)
+    assert {key: film for key, (film, _) in found.items()} == {key: film for key, (film, _) in expected.items()}
+    assert all(abs(found[key][1] - similarity) < 2e-9 for key, (_, similarity) in expected.items())
+
+
+def test_no_plots_no_lists(spark):
+    assert similar_plots.similar_plots(spark.createDataFrame([(1, None)], "movie_id long, plot string")).collect() == []

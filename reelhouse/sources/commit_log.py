@@ -47,14 +47,17 @@ class CommitLog:
         Without ``keep_empty``, a batch that turns out to have no rows is not
         committed, and its number stays free.
         """
-        if self.committed(batch_id):
-            return
+        if not self.committed(batch_id):
+            self.add(df, batch_id, keep_empty)
+
+    def add(self, df: DataFrame, batch_id: int, keep_empty: bool = True) -> None:
+        """Store ``df`` as a batch that is known not to be committed, at a cost that earlier batches do not raise."""
         attempt = uuid.uuid4().hex
         folder = f"{self.path}/data/batch_id={batch_id}/attempt={attempt}"
         df.write.mode("errorifexists").parquet(folder)
         if not keep_empty and self.spark.read.schema(df.schema).parquet(folder).isEmpty():
             return
-        marker = self.spark.createDataFrame([(int(batch_id), attempt)], MARKER)
+        marker = self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
         marker.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def read(self, schema: T.StructType) -> DataFrame:

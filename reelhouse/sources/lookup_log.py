@@ -88,6 +88,10 @@ class LookupLog:
         """Append one run's rows; a run that is in the log already, or has no rows, changes nothing."""
         self.runs.write(conform(rows, RUN_ROW), run_id, keep_empty=False)
 
+    def append_new(self, rows: DataFrame, run_id: int) -> None:
+        """Append the rows of a run that is known to be new and to have rows; the log is not read for it."""
+        self.runs.add(conform(rows, RUN_ROW), run_id)
+
     def has_run(self, run_id: int) -> bool:
         """Whether the run's append has finished."""
         return self.runs.committed(run_id)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import enrichment as e
 from reelhouse.plans import enrichment
+from reelhouse.sources.commit_log import CommitLog
 from reelhouse.sources.lookup_log import LookupLog
 from reelhouse.sources.tables import Inputs
 from reelhouse.streaming import enrichment as se
@@ -49,6 +50,21 @@ def test_drain_leaves_nothing_pending(spark):
     assert again.attempted == 0
 
 
+def test_runs_of_a_drain_do_not_look_through_earlier_runs(spark, monkeypatch):
+    looks, markers = [], CommitLog._markers
+    monkeypatch.setattr(CommitLog, "_markers", lambda log: looks.append(1) or markers(log))
+    monkeypatch.setattr(enrichment, "LEAST_BLOCK", 2)
+    films = [1, 2, 1, 3, 1, 2, 4, 5, 5, 6, 3, 7]  # made up: some films stand on several lines
+    lines = spark.createDataFrame([(film, f"Film {film} (2000)", None, n) for n, film in enumerate(films)], schemas.CATALOGUE)
+    log = LookupLog(spark, tempfile.mkdtemp(prefix="log-") + "/log")
+    provider = enrichment.ResponseTable(spark.createDataFrame([("Film 3", 2000, 200, '{"Response": "True"}')], schemas.RESPONSES))
+    made = enrichment.drain_backlog(lines, log, provider, 3)
+    assert made == [1, 2, 3] and len(looks) <= 2
+    found = sorted((r["run_id"], r["src_order"], r["movieId"], r["status"]) for r in log.read().collect())
+    assert [f[:3] for f in found] == [(1, 0, 1), (1, 1, 2), (1, 2, 1), (2, 3, 3), (2, 4, 4), (2, 5, 5), (3, 6, 6), (3, 7, 7)]
+    assert [f[2] for f in found if f[3] == "success"] == [3]
+
+
 def test_live_provider_turns_answers_into_log_rows(spark):
     src = Inputs(spark, data_dir("odd"))
     # A made-up provider: answers one film, errors on another, times out on the rest.

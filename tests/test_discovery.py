@@ -25,6 +25,14 @@ def test_similar_films_by_hand(spark, monkeypatch):
     }
 
 
+def test_films_of_busy_raters_leave_only_the_best_pairs(spark, monkeypatch):
+    kept, compare = [], similar_films.compare_blocks
+    monkeypatch.setattr(similar_films, "compare_blocks", lambda *given: kept.append(compare(*given)) or kept[-1])
+    rows = [(user, film, 5.0, 1) for user in range(5) for film in range(200)]
+    found = similar_films.similar_films(spark.createDataFrame(rows, schemas.RATINGS), k=2)
+    assert kept[0].count() == found.count() == 400  # of 19,900 pairs
+
+
 def test_a_long_chain_is_one_group(spark):
     ids = list(range(1000))
     random.Random(1).shuffle(ids)

@@ -145,5 +145,10 @@ def test_similar_plots_equal_all_pairs(spark, monkeypatch, rare):
     assert all(abs(found[key][1] - similarity) < 2e-9 for key, (_, similarity) in expected.items())
 
 
+def test_plots_with_a_common_word_leave_only_the_best_pairs(spark):
+    words = spark.createDataFrame([(i, 1, 1.0) for i in range(150)], "id long, word long, weight double")
+    assert similar_plots.nearest_plots(words, 3).count() == 450  # of 11,175 pairs
+
+
 def test_no_plots_no_lists(spark):
     assert similar_plots.similar_plots(spark.createDataFrame([(1, None)], "movie_id long, plot string")).collect() == []

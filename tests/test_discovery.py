@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 
@@ -109,6 +110,21 @@ def test_recommendations_follow_planted_tastes(spark, monkeypatch, block):
     assert all([rank for rank, _ in ranks[u]] == list(range(1, min(5, left[u]) + 1)) and ranks[u] == sorted(ranks[u], key=lambda r: r[1]) for u in ranks)
 
 
+def test_best_fits_equal_all_pairs_and_pass_over_films(monkeypatch):
+    monkeypatch.setattr(recommendations, "PIECE", 8)
+    pick = np.random.default_rng(1)
+    base, tastes, traits = pick.normal(size=30), pick.normal(size=(30, 3)), pick.normal(size=(200, 3)) / 5
+    offsets, ids = np.sort(pick.normal(size=200))[::-1], pick.permutation(200)
+    traits[-8:], offsets[-8:] = traits[-8], offsets[-8]  # equal films
+    seen = [None, list(range(195)), *[list(pick.choice(200, 20, replace=False)) for _ in range(28)]]
+    rater, place, stars = recommendations.best_fits(base, tastes, seen, ids, offsets, traits, 4)
+    for one in range(30):
+        scores = base[one] + offsets + traits @ tastes[one]
+        left = [p for p in range(200) if p not in (seen[one] or [])]
+        best = sorted(left, key=lambda p: (-round(scores[p], 9), ids[p]))[:4]
+        assert place[rater == one].tolist() == best and np.allclose(stars[rater == one], scores[best])
+
+
 def test_recommendations_without_ratings(spark):
     none = spark.createDataFrame([], schemas.RATINGS)
     assert recommendations.withheld_error(none)["withheld"] == 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,8 +57,20 @@ class CommitLog:
         df.write.mode("errorifexists").parquet(folder)
         if not keep_empty and self.spark.read.schema(df.schema).parquet(folder).isEmpty():
             return
-        marker = self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
-        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        self._commit(batch_id, batch_id, attempt)
+
+    def add_several(self, df: DataFrame) -> None:
+        """Store the rows of batches that are known not to be committed and whose ``batch_id`` follow one another, in one go."""
+        attempt, seen = uuid.uuid4().hex, Observation()
+        rows = df.observe(seen, F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).withColumn("attempt", F.lit(attempt))
+        rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{self.path}/data")
+        if seen.get["first"] is not None:
+            self._commit(seen.get["first"], seen.get["last"], attempt)
+
+    def _commit(self, first: int, last: int, attempt: str) -> None:
+        """Append the markers of the batches ``first`` to ``last``, all at once."""
+        markers = self.spark.range(first, last + 1).select(F.col("id").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        markers.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def read(self, schema: T.StructType) -> DataFrame:
         """Every committed row with its ``batch_id``; one attempt per batch."""

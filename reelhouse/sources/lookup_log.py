@@ -92,6 +92,10 @@ class LookupLog:
         """Append the rows of a run that is known to be new and to have rows; the log is not read for it."""
         self.runs.add(conform(rows, RUN_ROW), run_id)
 
+    def append_new_runs(self, rows: DataFrame) -> None:
+        """Append the rows of new runs whose ``run_id`` follow one another; they all enter the log together."""
+        self.runs.add_several(conform(rows, schemas.CACHE).withColumnRenamed("run_id", "batch_id"))
+
     def has_run(self, run_id: int) -> bool:
         """Whether the run's append has finished."""
         return self.runs.committed(run_id)

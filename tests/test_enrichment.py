@@ -113,3 +113,15 @@ def test_streaming_enrichment_equals_batch_runs(spark):
     assert new.select("src_order").distinct().count() == new.count()
     assert os.path.isdir(f"{work}/cp")
     assert new.filter(F.col("status").isNull()).count() == 0
+
+
+def test_films_that_failed_are_asked_again_in_few_appends(spark, monkeypatch):
+    writes, commit = [], CommitLog._commit
+    monkeypatch.setattr(CommitLog, "_commit", lambda log, *a: writes.append(a[:2]) or commit(log, *a))
+    # Made-up films, all of which have failed once.
+    lines = spark.createDataFrame([(film, f"Film {film} (2000)", None, film) for film in range(5)], schemas.CATALOGUE)
+    log = LookupLog(spark, tempfile.mkdtemp(prefix="log-") + "/log", seed=lines.selectExpr("*", "'failed' AS status", "7L AS run_id"))
+    provider = enrichment.ResponseTable(spark.createDataFrame([], schemas.RESPONSES))
+    assert enrichment.retry_failed(lines, log, provider, 2) == [8, 9, 10]
+    assert writes == [(8, 10)]
+    assert [r["movieId"] for r in log.runs_since(8).orderBy("src_order").collect()] == [0, 1, 2, 3, 4]

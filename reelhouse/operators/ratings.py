@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import mean
 from reelhouse.operators.numbering import consecutive_ids
 from reelhouse.operators.skew import join_hot
+from reelhouse.session import ensure_checkpoint_dir
 
 RATING_KEY = ["userId", "movieId", "rating", "timestamp"]
-FEW_FILMS = 500_000  # up to so many film ids are sent to every task
+FEW_FILMS = 500_000  # up to so many unknown film ids are sent to every task
 
 
 def conform_ratings(ratings: DataFrame) -> DataFrame:
@@ -109,9 +110,15 @@ def validate_ratings(
 
     Rules in order: null_rating, off_scale (outside the scale or between its
     steps), null_timestamp, unknown_movie (no catalogue line has the id).
+
+    The ids that the catalogue lacks are found among the distinct rated ones.
+    They are few, so events need not be shuffled to be compared with them.
     """
+    ensure_checkpoint_dir(ratings.sparkSession)
     known = catalogue.select("movieId").distinct().withColumn("_known", F.lit(True))
-    few = known.limit(FEW_FILMS + 1).count() <= FEW_FILMS
+    unknown = ratings.select("movieId").distinct().join(known, "movieId", "left").where("_known IS NULL")
+    unknown = unknown.select("movieId", F.lit(True).alias("_unknown")).checkpoint()
+    few = unknown.count() <= FEW_FILMS
     rating = F.col("rating")
     steps = (rating - F.lit(minimum)) / F.lit(step)
     off_scale = (rating < minimum) | (rating > maximum) | (steps != F.floor(steps)) | F.isnan(rating)
@@ -119,11 +126,11 @@ def validate_ratings(
         F.when(rating.isNull(), "null_rating")
         .when(off_scale, "off_scale")
         .when(F.col("timestamp").isNull(), "null_timestamp")
-        .when(F.col("_known").isNull(), "unknown_movie")
+        .when(F.col("_unknown") | F.col("movieId").isNull(), "unknown_movie")
     )
     checked = (
-        ratings.join(F.broadcast(known), "movieId", "left") if few
-        else join_hot(ratings, known, "movieId", ["userId", "timestamp"], "left")
+        ratings.join(F.broadcast(unknown), "movieId", "left") if few
+        else join_hot(ratings, unknown, "movieId", ["userId", "timestamp"], "left")
     )
     return checked.select(*RATING_KEY, reason.alias("reason"))
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators import ratings as r
 from reelhouse.plans.common import inputs, ratings_table
 from reelhouse.session import work_area
-from reelhouse.sources.quarantine import split_write
 
 
 def conform_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +70,16 @@ FROM user_ratings GROUP BY ALL HAVING count(*) > 1
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating event with its quarantine reason; valid and rejected rows are stored apart.
 
-    One write job splits the checked rows into ``table=validated`` (without
-    a reason) and ``table=quarantine`` (with it) under a new folder, so the
-    input is read and checked once; the returned rows are read back from the
-    two stored tables.
+    The rows without a reason go to ``table=validated`` and those with one to
+    ``table=quarantine`` under a new folder.  Each table is written by a job of
+    its own: one job for both would have to sort all rows by table in memory.
+    The returned rows are read back from the two stored tables.
     """
     src = inputs(spark, data_dir)
     checked = r.validate_ratings(src.ratings(), src.catalogue())
     out = work_area(spark, "rating-checks")
-    split_write(checked, F.col("reason").isNull(), out)
+    for table, rows in (("validated", checked.where("reason IS NULL")), ("quarantine", checked.where("reason IS NOT NULL"))):
+        rows.write.mode("errorifexists").parquet(f"{out}/table={table}")
     return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 

@@ -29,9 +29,13 @@ def join_movie_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def join_genre_ratings(bridge: DataFrame, genres: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every rating fanned out to the genres of its film, over the whole catalogue."""
-    named = bridge.join(genres, "genre_id")
-    return named.join(ratings.select("movie_id", "user_id", "rating", "timestamp"), "movie_id").select(
+    """Every rating fanned out to the genres of its film, over the whole catalogue.
+
+    Tasks hold their films' genres in a hash table and ratings pass by it, so
+    that a film with very many ratings takes no more memory than others.
+    """
+    named = bridge.join(genres, "genre_id").hint("shuffle_hash")
+    return ratings.select("movie_id", "user_id", "rating", "timestamp").join(named, "movie_id").select(
         "genre_id", "genre_name", "movie_id", "user_id", "rating", "timestamp"
     )
 

@@ -41,3 +41,11 @@ def test_ratings_are_checked_without_a_shuffle_if_few_films_are_unknown(spark, m
     events = spark.createDataFrame([(1, 3, 4.0, 5), (1, 30, 4.0, 5), (2, 30, None, 5)], "userId long, movieId long, rating double, timestamp long")
     found = {(e["movieId"], e["rating"]): e["reason"] for e in r.validate_ratings(events, films).collect()}
     assert found == {(3, 4.0): None, (30, 4.0): "unknown_movie", (30, None): "null_rating"}
+
+
+def test_ratings_are_not_sorted_to_meet_their_genres(spark, planned):
+    bridge = spark.createDataFrame([(1, 1), (1, 2), (1, 2)], "movie_id long, genre_id int")
+    genres = spark.createDataFrame([(1, "Drama"), (2, "War")], "genre_id int, genre_name string")
+    events = spark.createDataFrame([(1, 7, 4.0, 5), (2, 7, 4.0, 5)], "movie_id long, user_id long, rating double, timestamp long")
+    assert "ShuffledHashJoin [movie_id" in planned(lambda: rp.join_genre_ratings(bridge, genres, events))
+    assert sorted(e["genre_name"] for e in rp.join_genre_ratings(bridge, genres, events).collect()) == ["Drama", "War", "War"]

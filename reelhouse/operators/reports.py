@@ -185,9 +185,13 @@ def unenriched_rated_films(
 
     ``catalogue_years`` holds (movieId, release_year) per catalogue line and
     ``lookup_state`` (movieId, has_success) per film in the lookup log.
+
+    Stored films are marked and left out afterwards.  Spark would move an anti
+    join ahead of the count and so shuffle every rating.
     """
     rated = ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("rating_rows"))
-    missing = rated.join(movies.select(F.col("movie_id").alias("movieId")), "movieId", "left_anti")
+    stored = movies.select(F.col("movie_id").alias("movieId")).distinct().withColumn("_stored", F.lit(True))
+    missing = rated.join(stored, "movieId", "left").where("_stored IS NULL").drop("_stored")
     lines = catalogue_years.groupBy("movieId").agg(
         F.lit(True).alias("_listed"), F.max(F.col("release_year").isNotNull().cast("int")).alias("_dated")
     )

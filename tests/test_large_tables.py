@@ -49,3 +49,13 @@ def test_ratings_are_not_sorted_to_meet_their_genres(spark, planned):
     events = spark.createDataFrame([(1, 7, 4.0, 5), (2, 7, 4.0, 5)], "movie_id long, user_id long, rating double, timestamp long")
     assert "ShuffledHashJoin [movie_id" in planned(lambda: rp.join_genre_ratings(bridge, genres, events))
     assert sorted(e["genre_name"] for e in rp.join_genre_ratings(bridge, genres, events).collect()) == ["Drama", "War", "War"]
+
+
+def test_ratings_are_counted_before_stored_films_are_left_out(spark, planned):
+    events = spark.createDataFrame([(1,), (1,), (2,), (2,)], "movieId long")
+    years = spark.createDataFrame([(1, 2000), (2, 2000)], "movieId long, release_year int")
+    stored = spark.createDataFrame([(1,)], "movie_id long")
+    state = spark.createDataFrame([(2, False)], "movieId long, has_success boolean")
+    missing = lambda: rp.unenriched_rated_films(events, years, stored, state)
+    assert "LeftAnti" not in planned(missing)
+    assert [tuple(e) for e in missing().collect()] == [(2, 2, "failed")]

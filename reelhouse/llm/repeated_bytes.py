@@ -176,7 +176,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # A mark is a phrase's place, and in its last bit whether all of it repeats.
     marks = judged.groupBy("key").agg(F.collect_list(F.col("place") * 2 + F.col("repeats").cast("long")).alias("marks")).checkpoint()
     marked = source.join(marks, "key", "left")
-    varying = marked.select("key", "text", "marks").mapInPandas(lambda b: _varying(b, length), "trigger long, key long, begin long, phrase binary")
+    # With all of its columns the join is the same as the one at the end, so texts are shuffled only once for both.
+    varying = marked.mapInPandas(lambda b: _varying(b, length), "trigger long, key long, begin long, phrase binary")
     # Phrases travel as they are and unfold into their suffixes where they arrive.
     suffixes = varying.repartition("trigger").select(
         "trigger", "key", "begin", "phrase", F.explode(F.sequence(F.lit(0), F.length("phrase") - length)).alias("offset")

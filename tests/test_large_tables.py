@@ -34,6 +34,11 @@ def planned(spark):
     return plan
 
 
+def test_texts_are_shuffled_once_to_find_repeated_bytes(spark, planned):
+    docs = spark.createDataFrame([(1, "a" * 150), (2, "b" * 150)], "doc_id long, text string")
+    assert "ReusedExchange [doc_id" in planned(lambda: remove_repeated_bytes(docs))
+
+
 def test_ratings_are_checked_without_a_shuffle_if_few_films_are_unknown(spark, monkeypatch):
     monkeypatch.setattr(r, "FEW_FILMS", 2)
     monkeypatch.setattr(r, "join_hot", None)

@@ -115,6 +115,22 @@ def test_streaming_enrichment_equals_batch_runs(spark):
     assert new.filter(F.col("status").isNull()).count() == 0
 
 
+def test_runs_with_recorded_answers_enter_the_log_together(spark, monkeypatch):
+    writes, commit = [], CommitLog._commit
+    monkeypatch.setattr(CommitLog, "_commit", lambda log, *a: writes.append(a[:2]) or commit(log, *a))
+    monkeypatch.setattr(enrichment, "RECORDED_TOGETHER", 8)
+    monkeypatch.setattr(enrichment, "LEAST_BLOCK", 2)
+    films = [1, 2, 1, 3, 1, 2, 4, 5, 5, 6, 3, 7, 8, 9, 9, 10]  # made up: some films stand on several lines
+    lines = spark.createDataFrame([(film, f"Film {film} (2000)", None, n) for n, film in enumerate(films)], schemas.CATALOGUE)
+    log = LookupLog(spark, tempfile.mkdtemp(prefix="log-") + "/log")
+    provider = enrichment.ResponseTable(spark.createDataFrame([], schemas.RESPONSES))
+    assert enrichment.drain_backlog(lines, log, provider, 2) == [1, 2, 3, 4, 5, 6]
+    assert writes == [(1, 4), (5, 6)]
+    found = sorted((r["run_id"], r["src_order"], r["movieId"]) for r in log.read().collect())
+    asked = [1, 2, 3, 4, 5, 5, 6, 7, 8, 9, 10]
+    assert found == [(1 + n // 2, n, film) for n, film in enumerate(asked)]
+
+
 def test_films_that_failed_are_asked_again_in_few_appends(spark, monkeypatch):
     writes, commit = [], CommitLog._commit
     monkeypatch.setattr(CommitLog, "_commit", lambda log, *a: writes.append(a[:2]) or commit(log, *a))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from reelhouse.llm.repeated_bytes import remove_repeated_bytes
+from reelhouse.operators import rating_times as rt
 from reelhouse.operators import ratings as r
 from reelhouse.operators import reports as rp
 
@@ -64,3 +65,8 @@ def test_ratings_are_counted_before_stored_films_are_left_out(spark, planned):
     missing = lambda: rp.unenriched_rated_films(events, years, stored, state)
     assert "LeftAnti" not in planned(missing)
     assert [tuple(e) for e in missing().collect()] == [(2, 2, "failed")]
+
+
+def test_events_are_shuffled_once_to_find_sittings(spark, planned):
+    events = spark.createDataFrame([(1, 7, 10), (1, 8, 20), (1, 9, 9000)], "userId long, movieId long, timestamp long")
+    assert planned(lambda: rt.rater_sessions(events)).split("Union", 1)[1].split("BroadcastHashJoin [userId", 1)[0].count("Exchange hashpartitioning") == 1

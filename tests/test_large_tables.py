@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from reelhouse.llm.repeated_bytes import remove_repeated_bytes
+from reelhouse.operators import coordinated
 from reelhouse.operators import rating_times as rt
 from reelhouse.operators import ratings as r
 from reelhouse.operators import reports as rp
@@ -70,3 +71,15 @@ def test_ratings_are_counted_before_stored_films_are_left_out(spark, planned):
 def test_events_are_shuffled_once_to_find_sittings(spark, planned):
     events = spark.createDataFrame([(1, 7, 10), (1, 8, 20), (1, 9, 9000)], "userId long, movieId long, timestamp long")
     assert planned(lambda: rt.rater_sessions(events)).split("Union", 1)[1].split("BroadcastHashJoin [userId", 1)[0].count("Exchange hashpartitioning") == 1
+
+
+def test_raters_do_not_meet_by_much_rated_films(spark, monkeypatch):
+    """Sixty raters see one film together, and two of them also the same two rarely rated ones."""
+    met = []
+    shared = coordinated._shared_films
+    monkeypatch.setattr(coordinated, "_shared_films", lambda events, window: met.append(events) or shared(events, window))
+    own = [(u, 100 * u + i, 10_000 * u + i) for u in range(60) for i in range(2 if u > 1 else 0)]
+    rows = [(u, 1, 5) for u in range(60)] + [(u, f, 50 * f) for u in (0, 1) for f in (2, 3)] + own
+    groups = coordinated.coordinated_rating_groups(spark.createDataFrame(rows, "userId long, movieId long, timestamp long"), min_films=1)
+    assert sorted(tuple(g) for g in groups.collect()) == [(0, 0, 2), (1, 0, 2)]
+    assert met[0].where("movieId = 1").isEmpty()

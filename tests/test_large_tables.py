@@ -10,6 +10,7 @@ from reelhouse.llm.repeated_bytes import remove_repeated_bytes
 from reelhouse.operators import coordinated
 from reelhouse.operators import rating_times as rt
 from reelhouse.operators import ratings as r
+from reelhouse.operators import recommendations as rec
 from reelhouse.operators import reports as rp
 
 
@@ -83,3 +84,14 @@ def test_raters_do_not_meet_by_much_rated_films(spark, monkeypatch):
     groups = coordinated.coordinated_rating_groups(spark.createDataFrame(rows, "userId long, movieId long, timestamp long"), min_films=1)
     assert sorted(tuple(g) for g in groups.collect()) == [(0, 0, 2), (1, 0, 2)]
     assert met[0].where("movieId = 1").isEmpty()
+
+
+def test_ratings_of_the_most_rated_films_are_not_shuffled_to_meet_them(spark, monkeypatch):
+    monkeypatch.setattr(rec, "FILM_BLOCK", 1)
+    moved = []
+    join = rec.join_hot
+    monkeypatch.setattr(rec, "join_hot", lambda events, *others: moved.append(events) or join(events, *others))
+    events = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 9)], "userId long, movieId long")
+    films = spark.createDataFrame([(7, 2, "a"), (8, 1, "b")], "movieId long, n long, name string")
+    assert sorted((e["userId"], e["name"]) for e in rec._meet_films(events, films).collect()) == [(1, "a"), (2, "a"), (2, "b")]
+    assert sorted(e["movieId"] for e in moved[0].collect()) == [8, 9]

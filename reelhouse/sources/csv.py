@@ -195,9 +195,9 @@ def read_cache_csv(spark: SparkSession, path: str, null_tokens: list[str] | None
     return raw.select([_parse(_null_tokens(F.col(f.name), tokens), f.dataType).alias(f.name) for f in schemas.CACHE.fields])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write headed CSV with quoted fields; the target folder must be new by default."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", most_rows: int = 0) -> None:
+    """Write headed CSV with quoted fields, at most ``most_rows`` a file if given; the target folder must be new by default."""
+    df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", most_rows).csv(path)
 
 
 def write_cache_csv(cache: DataFrame, path: str) -> None:

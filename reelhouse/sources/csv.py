@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from reelhouse import schemas
 from reelhouse.session import ensure_checkpoint_dir
-from reelhouse.sources.quarantine import split_write
 from reelhouse.sources.tables import conform
 
 CORRUPT = "_corrupt_record"
@@ -163,11 +162,13 @@ def read_ratings_csv(spark: SparkSession, path: str) -> CsvRead:
 
 
 def store_checked(read: CsvRead, folder: str) -> CsvRead:
-    """The same lines written under ``folder`` in one pass over the files, and read from there."""
-    spark = read.checked.sparkSession
-    split_write(read.checked, F.col("reason").isNull(), folder)
-    stored = spark.read.schema(T.StructType([*read.checked.schema.fields, T.StructField("table", T.StringType())])).parquet(folder)
-    return CsvRead(stored, read.schema)
+    """The same lines written under ``folder`` in one pass over the files, and read from there.
+
+    Good and refused lines share the files: to part them, each task would have
+    to sort all of its lines first.
+    """
+    read.checked.write.mode("errorifexists").parquet(folder)
+    return CsvRead(read.checked.sparkSession.read.schema(read.checked.schema).parquet(folder), read.schema)
 
 
 def _null_tokens(c: Column, tokens: list[str]) -> Column:

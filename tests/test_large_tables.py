@@ -12,6 +12,7 @@ from reelhouse.operators import rating_times as rt
 from reelhouse.operators import ratings as r
 from reelhouse.operators import recommendations as rec
 from reelhouse.operators import reports as rp
+from reelhouse.sources import csv
 
 
 @pytest.fixture
@@ -95,3 +96,13 @@ def test_ratings_of_the_most_rated_films_are_not_shuffled_to_meet_them(spark, mo
     films = spark.createDataFrame([(7, 2, "a"), (8, 1, "b")], "movieId long, n long, name string")
     assert sorted((e["userId"], e["name"]) for e in rec._meet_films(events, films).collect()) == [(1, "a"), (2, "a"), (2, "b")]
     assert sorted(e["movieId"] for e in moved[0].collect()) == [8, 9]
+
+
+def test_lines_are_stored_as_read_without_a_sort(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Made up for this test; two lines are broken on purpose.
+    (tmp_path / "in" / "a.csv").write_text("userId,movieId,rating,timestamp\n1,2,3.0,4\nx,2,3.0,4\n1,3,4.0,5\n1,2,five,4\n")
+    read = csv.store_checked(csv.read_ratings_csv(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/**/*.parquet"))) == 1
+    assert sorted(e["movieId"] for e in read.rows.collect()) == [2, 3]
+    assert sorted(e["reason"] for e in read.quarantine.collect()) == ["bad_id", "bad_value"]

@@ -60,10 +60,13 @@ class CommitLog:
         self._commit(batch_id, batch_id, attempt)
 
     def add_several(self, df: DataFrame) -> None:
-        """Store the rows of batches that are known not to be committed and whose ``batch_id`` follow one another, in one go."""
+        """Store the rows of batches that are known not to be committed and whose ``batch_id`` follow one another, in one go.
+
+        Tasks share out the batches, and each batch becomes one file.
+        """
         attempt, seen = uuid.uuid4().hex, Observation()
         rows = df.observe(seen, F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).withColumn("attempt", F.lit(attempt))
-        rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{self.path}/data")
+        rows.repartition("batch_id").write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{self.path}/data")
         if seen.get["first"] is not None:
             self._commit(seen.get["first"], seen.get["last"], attempt)
 

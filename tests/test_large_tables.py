@@ -13,6 +13,7 @@ from reelhouse.operators import ratings as r
 from reelhouse.operators import recommendations as rec
 from reelhouse.operators import reports as rp
 from reelhouse.sources import csv
+from reelhouse.sources.commit_log import CommitLog
 
 
 @pytest.fixture
@@ -106,3 +107,11 @@ def test_lines_are_stored_as_read_without_a_sort(spark, tmp_path):
     assert len(list(tmp_path.glob("out/**/*.parquet"))) == 1
     assert sorted(e["movieId"] for e in read.rows.collect()) == [2, 3]
     assert sorted(e["reason"] for e in read.quarantine.collect()) == ["bad_id", "bad_value"]
+
+
+def test_batches_stored_together_are_one_file_each(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id % 5 + 1 AS batch_id", "id")
+    log = CommitLog(spark, str(tmp_path))
+    log.add_several(rows)
+    assert len(list(tmp_path.glob("data/*/*/*.parquet"))) == 5
+    assert log.read(rows.select("id").schema).count() == 40

failed_lookup_title_match: compare only titles that share an uncommon part

Symptom: CPU time and the shuffle grew faster than the tables, as all titles of a year that begin with the same word were compared with each other.
Evidence: On 10 times sf0.1, one stage shuffled 4.7 million title parts to drop repeats, with 455 MB of memory in its largest task, and all compared pairs were gathered before their distance was known.
Fix: Titles are cut into one part more, so the part that most titles have can be left out. Parts are looked for only where they can stand, and pairs are measured where they meet, so that only near ones are shuffled.
Effect: at 1 GB of input CPU 593 -> 409 s, shuffle 2.23 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1246 -> 241 MB; at 6 GB of input CPU 3021 -> 1713 s, shuffle 13.15 -> 10.51 GB, spill 11.10 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 142 -> 22 s, peak JVM execution memory of a task 3628 -> 336 MB; with hot keys, at 1 GB of input CPU 578 -> 451 s, shuffle 2.23 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 1246 -> 241 MB.

@@ -2,39 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PART = ["year", "length", "part", "text"]  # what two titles must have in common to be compared
+
 
 def _part_start(length: Column, part: Column, parts: int) -> Column:
     return F.floor(length * part / parts).cast("int")
 
 
-def similar_titles(asked: DataFrame, titles: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Pairs of ``asked`` (title, year) and ``titles`` (title, year) of one year within an edit distance.
+def _parts_of(titles: DataFrame, parts: int) -> DataFrame:
+    """Each title (title, year) cut into ``parts`` parts, without the one that most titles have."""
+    cut = titles.distinct().withColumn("length", F.length("title")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    )
+    begin, end = (_part_start(F.col("length"), F.col("part") + i, parts) for i in (0, 1))
+    cut = cut.select(F.col("title").alias("provider_title"), "year", "length", "part", F.col("title").substr(begin + 1, end - begin).alias("text"))
+    rarest_first = Window.partitionBy("provider_title", "year").orderBy("_titles", "part")
+    counted = cut.withColumn("_titles", F.count(F.lit(1)).over(Window.partitionBy(*PART)))
+    return counted.withColumn("_rank", F.row_number().over(rarest_first)).where(F.col("_rank") < parts).drop("_titles", "_rank")
+
+
+def pairs_to_compare(asked: DataFrame, titles: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs of titles (title, year, provider_title) that share a part, some of them repeatedly; all that are near are among them.
+
+    If at most d characters differ and one title is cut into d + 2 parts, two
+    parts are untouched and stand in the other title.  So one may be left out:
+    the most common one, such as an article that very many titles begin with.
 
-    If at most d characters differ and one title is cut into d + 1 parts, one
-    part is untouched and stands in the other title, moved by at most d
-    places.  Only titles that share such a part are compared, so none is
-    missed and unlike titles never meet.
+    Characters that are put in or left out before a part move it.  Two of the
+    untouched parts have no more changes on either side than parts stand
+    there, so a part is looked for in few places only.
     """
-    parts, d = max_distance + 1, max_distance
-    indexed = titles.distinct().withColumn("length", F.length("title")).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(d)))
-    )
+    parts, d = max_distance + 2, max_distance
     begin, end = (_part_start(F.col("length"), F.col("part") + i, parts) for i in (0, 1))
-    indexed = indexed.select(
-        F.col("title").alias("provider_title"), "year", "length", "part", F.expr("title").substr(begin + 1, end - begin).alias("text")
-    )
     wanted = asked.distinct().withColumn("own", F.length("title")).withColumn(
         "length", F.explode(F.sequence(F.greatest(F.col("own") - d, F.lit(0)), F.col("own") + d))
-    ).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(d)))).withColumns({"begin": begin, "size": end - begin})
-    wanted = wanted.withColumn("place", F.explode(F.sequence(F.col("begin") - d, F.col("begin") + d))).where(
-        (F.col("place") >= 0) & (F.col("place") + F.col("size") <= F.col("own"))
+    ).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).withColumns({"begin": begin, "size": end - begin})
+    wanted = wanted.withColumn("moved", F.explode(F.sequence(F.lit(-d), F.lit(d)))).withColumn("place", F.col("begin") + F.col("moved"))
+    before, after = F.abs("moved"), F.abs(F.col("own") - F.col("length") - F.col("moved"))
+    wanted = wanted.where(
+        (before <= F.col("part")) & (after <= parts - 1 - F.col("part")) & (before + after <= d)
+        & (F.col("place") >= 0) & (F.col("place") + F.col("size") <= F.col("own"))
     )
     wanted = wanted.select("title", "year", "length", "part", F.col("title").substr(F.col("place") + 1, F.col("size")).alias("text"))
-    met = wanted.distinct().join(indexed, ["year", "length", "part", "text"]).select("title", "year", "provider_title").distinct()
-    return met.withColumn("distance", F.levenshtein("title", "provider_title", d)).where("distance >= 0")
+    return wanted.join(_parts_of(titles, parts), PART).select("title", "year", "provider_title")
+
+
+def similar_titles(asked: DataFrame, titles: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Pairs of ``asked`` (title, year) and ``titles`` (title, year) of one year within an edit distance.
+
+    Pairs are compared where they meet, so only near ones are shuffled to drop repeats.
+    """
+    met = pairs_to_compare(asked, titles, max_distance)
+    return met.withColumn("distance", F.levenshtein("title", "provider_title", max_distance)).where("distance >= 0").distinct()
 
 
 def match_failed_lookups(requests: DataFrame, provider_titles: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -78,6 +78,20 @@ def test_near_titles_match_all_pairs(spark, most):
     assert len(found) == len(expected) and {(r["title"], r["year"], r["provider_title"], r["distance"]) for r in found} == expected
 
 
+def test_titles_with_one_common_beginning_hardly_meet(spark):
+    pick = random.Random(7)
+    names = {"The " + "".join(pick.choices("abcdefghijklmnopqrst", k=8)) for _ in range(300)}
+    titles = spark.createDataFrame([(name, 2000) for name in names], "title string, year int")
+    met = title_match.pairs_to_compare(titles, titles, 2)
+    assert len(names) <= met.distinct().count() < 10 * len(names)  # of 90,000 pairs
+
+
+def test_titles_and_years_that_are_missing_match_nothing(spark):
+    rows = [("Alien", 1979), ("Alien", 1979), ("", 1979), (None, 1979), ("Alien", None), (None, None)]
+    titles = spark.createDataFrame(rows, "title string, year int")
+    assert {tuple(r) for r in title_match.similar_titles(titles, titles).collect()} == {("Alien", 1979, "Alien", 0), ("", 1979, "", 0)}
+
+
 def test_raters_who_rate_together_form_a_group(spark):
     rows = [(user, film, 5.0, film * 10_000 + late) for user, late in ((1, 0), (2, 600), (3, 1200), (4, 1801)) for film in (1, 2, 3)]
     rows += [(5, film, 1.0, film * 10_000) for film in range(1, 8)]  # shares three films, of seven

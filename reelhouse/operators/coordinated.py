coordinated_rating_groups: read and sort the ratings once

Symptom: The ratings were read twice, once to count the ratings of each film and once to put each rater's films in order, and then sorted twice by rater.
Evidence: On 10 times sf0.1 two stages read 33 million rows each. The plan had a second sort between its two window steps, as Spark did not see that both wanted the same order.
Fix: Films are counted in the events that are already shuffled by rater, and the number of a rater's films is taken without an order of its own.
Effect: at 1 GB of input CPU 1142 -> 1167 s, shuffle 5.76 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 5.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 806 -> 370 MB; at 6 GB of input CPU 4437 -> 4400 s, shuffle 25.29 -> 26.40 GB, spill 0.00 -> 0.00 GB, read 33.09 -> 16.54 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 739 -> 453 MB; with hot keys, at 1 GB of input CPU 896 -> 840 s, shuffle 3.35 -> 3.36 GB, spill 0.10 -> 0.10 GB, read 5.23 -> 2.61 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 2417 -> 773 MB.

@@ -13,13 +13,17 @@ SPAN = 8  # windows in which events meet at a time
 
 
 def _films_in_order(events: DataFrame) -> DataFrame:
-    """The events with the number of the rater's ``films``, and the ``place`` of the film among them: much rated ones come last."""
-    rated = events.groupBy("movieId").agg(F.count(F.lit(1)).alias("_rated"))
+    """The events with the number of the rater's ``films``, and the ``place`` of the film among them: much rated ones come last.
+
+    Films are counted by their timestamps in the events as shuffled by rater: with all columns in use, both steps
+    share one shuffle, and the events are read once.
+    """
+    by_rater = events.repartition("userId")
+    rated = by_rater.groupBy("movieId").agg(F.count("timestamp").alias("_rated"))
     much = rated.orderBy(F.desc("_rated"), "movieId").limit(MUCH_RATED)
     in_order = Window.partitionBy("userId").orderBy(F.coalesce("_rated", F.lit(0)), "movieId")
-    placed = events.repartition("userId").join(F.broadcast(much), "movieId", "left").withColumn("place", F.dense_rank().over(in_order))
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return placed.withColumn("films", F.max("place").over(everything)).drop("_rated")
+    placed = by_rater.join(F.broadcast(much), "movieId", "left").withColumn("place", F.dense_rank().over(in_order))
+    return placed.withColumn("films", F.max("place").over(Window.partitionBy("userId"))).drop("_rated")
 
 
 def _shared_films(events: DataFrame, window: int) -> DataFrame:
@@ -52,7 +56,10 @@ def coordinated_rating_groups(
     Only raters who share enough of the others are compared by all films.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
-    events = ratings.select("userId", "movieId", "timestamp").dropna()
+    # Unlike dropna(), this tells Spark that no later step has to look for nulls again, which would part shared shuffles.
+    events = ratings.select("userId", "movieId", "timestamp").where(
+        "userId IS NOT NULL AND movieId IS NOT NULL AND timestamp IS NOT NULL"
+    )
     needed = lambda films: F.greatest(F.lit(min_films), F.ceil(films * min_share))
     first = F.col("films") - needed(F.col("films")) + max(min_films, 1)
     placed = _films_in_order(events).where(F.col("films") >= min_films)

@@ -100,6 +100,19 @@ def test_raters_who_rate_together_form_a_group(spark):
     assert {tuple(r) for r in found} == {(1, 1, 3), (2, 1, 3), (3, 1, 3)}
 
 
+def test_events_of_raters_are_read_and_shuffled_once(spark, monkeypatch, tmp_path):
+    rows = [(user, film, 5.0, film * 10_000) for user in (1, 2) for film in (1, 2, 3)] * 2
+    rows += [(None, 1, 5.0, 10_000), (3, None, 5.0, 10_000), (4, 1, None, None)]
+    spark.createDataFrame(rows, schemas.RATINGS).write.parquet(f"{tmp_path}/ratings")
+    met, shared = [], coordinated._shared_films
+    monkeypatch.setattr(coordinated, "_shared_films", lambda events, window: met.append(shared(events, window)) or met[-1])
+    found = coordinated.coordinated_rating_groups(spark.read.parquet(f"{tmp_path}/ratings")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 2), (2, 1, 2)}
+    assert [tuple(r) for r in met[0].collect()] == [(1, 2, 3, 3, 3)]
+    plan = met[0]._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("block", [7, 50_000])
 def test_recommendations_follow_planted_tastes(spark, monkeypatch, block):
     monkeypatch.setattr(recommendations, "FILM_BLOCK", block)
